@@ -21,7 +21,7 @@ def _valid_date(c) -> Column:
     month, day, year, hour, minute = _parts(c)
     text = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
     ok = (month != "") & (hour.try_cast("int") <= 23) & (minute.try_cast("int") <= 59)
-    return F.when(ok, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def response_day(c) -> Column:
