@@ -14,9 +14,18 @@ from quire.operators import codebook as C
 from quire.operators import questions as Q
 from quire.sources.definitions import parse_definitions
 from quire.sources.names import survey_name_lookup, with_survey_name
+from quire.session import work_root
 from quire.sources.tables import Tables
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` to the session's shared checkpoint folder and returns a DataFrame
+    reading it back, cutting the lineage: later jobs neither recompute it (the XML stage
+    runs once) nor carry its plan, and a lost executor does not force a recompute."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class Definitions:
     """The chain from raw definition documents to codebook records of one landing folder.
 
@@ -28,7 +37,7 @@ class Definitions:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return parse_definitions(self.tables.survey_docs)
+        return materialize(parse_definitions(self.tables.survey_docs))
 
     @cached_property
     def chosen(self) -> DataFrame:
@@ -55,7 +64,7 @@ class Definitions:
     def records(self) -> DataFrame:
         """Codebook records (with internal shape columns) of named surveys."""
         kept = Q.kept_questions(Q.question_rows(self.named))
-        return C.codebook_records(C.expand_loops(kept))
+        return materialize(C.codebook_records(C.expand_loops(kept)))
 
     @cached_property
     def codebook(self) -> DataFrame:
@@ -66,7 +75,7 @@ class Definitions:
         """Codebook records of every chosen definition, named or not (surveyname NULL when
         missing); used by the flattening reports, which do not depend on names."""
         named = with_survey_name(self.chosen, self.names, "left")
-        return C.codebook_records(C.expand_loops(Q.kept_questions(Q.question_rows(named))))
+        return materialize(C.codebook_records(C.expand_loops(Q.kept_questions(Q.question_rows(named)))))
 
 
 def _defs(spark: SparkSession, folder: str) -> Definitions:
