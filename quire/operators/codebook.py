@@ -143,12 +143,15 @@ def _record(shape: Column, vr: Column, vc: Column, op: Column, typ: Column, open
         null_if_empty(F.col("qgroupby")).alias("qgroupby"), null_if_empty(open_col).alias("open"),
         null_if_empty(value).alias("value"), null_if_empty(op["label"]).alias("values_label"),
         shape.alias("shape"), F.col("in_loop"), F.col("doc_id"),
+        F.coalesce(vr["alt"], F.when(op["axis"] == "row", op["alt"])).alias("alt_row"),
+        F.coalesce(vc["alt"], F.when(op["axis"].isin("col", "choice"), op["alt"])).alias("alt_col"),
     ]
 
 
 def codebook_records(expanded: DataFrame) -> DataFrame:
     """All codebook records of expanded questions (``expand_loops`` output with a
-    ``surveyname`` column), plus the internal ``shape``, ``in_loop`` and ``doc_id``."""
+    ``surveyname`` column), plus the internal ``shape``, ``in_loop``, ``doc_id`` and the raw
+    ``alt_row`` / ``alt_col`` attributes of the record's row and column items."""
     q = expanded.withColumn("shape", _shape())
     var_rows, var_cols, options = _pick(
         ("select_grid", "number", "number_grid", "checkbox", "checkbox_grid", "grid_by_row"),
