@@ -99,14 +99,15 @@ def _hidden_changes(j: DataFrame, hidden_change: str, reinstated_change: str, ti
     ]
 
 
-def change_records(codebook: DataFrame, strict: bool = False) -> DataFrame:
-    """Every change of every consecutive version pair of every survey, typed.
+def change_records(codebook: DataFrame, strict: bool = False, pairs: DataFrame | None = None) -> DataFrame:
+    """Every change of every consecutive version pair of every survey, typed; with
+    ``pairs`` (``surveyid``, ``old_version``, ``new_version``) only those pairs.
 
     ``strict`` tightens three rules: only ``text`` variables ending in ``oe`` are left
     out, the hiding condition needs ``cond`` to be ``0`` or to contain ``and 0`` (and uses
     ``colcond`` for columns), and hidden or reinstated items must exist in both versions."""
     scoped = audit_scope(codebook, strict).distinct()
-    pairs = version_pairs(codebook)
+    pairs = version_pairs(codebook) if pairs is None else pairs.select(*PAIR)
     old, new = _sides(scoped, pairs)
     out: list[DataFrame] = []
 

@@ -63,9 +63,8 @@ class Responses:
         cols = {"label": F.col("label"), "qlabel": F.col("qlabel"), "qtitle": F.col("qtitle")}
         coded = {**cols, "values_title": F.col("values_title"), "values_value": F.col("values_value")}
         if policy == "latest":
-            answers = self.melted.select(*ANSWER_COLUMNS).distinct()
-            out = DE.decode(answers, self.latest_codebook, coded, cols, "r_version", describe_by_version=False)
-        elif policy == "respondent":
+            return decoded_answers(self.melted, self.latest_codebook)
+        if policy == "respondent":
             versions = self.definitions.chosen.select("surveyid", "version")
             resolved = R.resolve_versions(self.respondents, versions)
             melted = R.melt(resolved, "path", "surveyid", "createdUid", "record", "session", "dm_version")
@@ -73,32 +72,61 @@ class Responses:
             out = DE.decode(answers, self.definitions.codebook, coded, cols, "r_version", describe_by_version=True)
         else:
             raise ValueError(f"unknown version policy {policy!r}")
-        return out.withColumn("Coalesced_Value",
-                              F.when(F.col("outcome") == "decoded", F.col("values_title")).otherwise(F.col("value"))
-                              ).select(*DECODE_COLUMNS)
+        return _with_display_value(out)
 
     def fact(self) -> DataFrame:
         """The 43-column response fact, decoded against each survey's latest codebook.
         Rows equal in every column are kept once per file."""
-        names = self.definitions.names
-        resp = self.respondents.withColumn("_k", survey_key("surveyid")).join(
-            names.withColumnRenamed("survey_key", "_k"), "_k", "left").drop("_k")
-        resp = resp.withColumn("survey_name", F.coalesce(F.col("surveyname"), F.lit("")))
-        keep = ["path", "xMO", "dcua", "ipAddress", "markers", "qtime", "record", "session", "status", "url",
-                "userAgent", "uuid", "r_remerged", "r_version", "createdUid", "surveyid", "date_dmy", "start_dmy",
-                "survey_name"]
-        answers = R.melt(resp, *keep).distinct()
-        shared = {"label": F.col("label"), "qlabel": F.col("qlabel"), "qtitle": F.btrim(F.col("qtitle")),
-                  "qalttitle": F.col("qalttitle"), "rowTitle": F.col("rowTitle"), "colTitle": F.col("colTitle"),
-                  "title": F.btrim(F.col("title")), "type": F.col("type"), "collabel": F.col("col"),
-                  "rowlabel": F.col("row"), "dm_version": F.col("version"), "dm_remerged": F.col("remerged")}
-        coded = {**shared, **{c: F.col(c) for c in ["values_title", "values_value", "qwhere", "rowwhere", "colwhere",
-                                                     "qcond", "rowcond", "colcond", "qrowcond", "qcolcond"]}}
-        out = DE.decode(answers, self.latest_codebook, coded, shared, "r_version", describe_by_version=False)
-        out = (out.withColumn("Coalesced_Value", F.when(F.col("outcome") == "decoded", F.col("values_title"))
-                                                   .otherwise(F.col("value")))
-                  .withColumnRenamed("date_dmy", "date").withColumnRenamed("start_dmy", "start_date"))
-        return out.select(*FACT_COLUMNS)
+        return response_fact(self.respondents, self.latest_codebook, self.definitions.names)
+
+
+def response_fact(respondents: DataFrame, latest_codebook: DataFrame, names: DataFrame) -> DataFrame:
+    """The 43-column fact of respondent records (``with_respondent_fields`` output):
+    every answer decoded against ``latest_codebook``, with the survey's display name from
+    the cleaned name master ``names`` (empty when missing). Rows equal in every column
+    are kept once per file."""
+    resp = respondents.withColumn("_k", survey_key("surveyid")).join(
+        names.withColumnRenamed("survey_key", "_k"), "_k", "left").drop("_k")
+    resp = resp.withColumn("survey_name", F.coalesce(F.col("surveyname"), F.lit("")))
+    keep = ["path", "xMO", "dcua", "ipAddress", "markers", "qtime", "record", "session", "status", "url",
+            "userAgent", "uuid", "r_remerged", "r_version", "createdUid", "surveyid", "date_dmy", "start_dmy",
+            "survey_name"]
+    answers = R.melt(resp, *keep).distinct()
+    shared = {"label": F.col("label"), "qlabel": F.col("qlabel"), "qtitle": F.btrim(F.col("qtitle")),
+              "qalttitle": F.col("qalttitle"), "rowTitle": F.col("rowTitle"), "colTitle": F.col("colTitle"),
+              "title": F.btrim(F.col("title")), "type": F.col("type"), "collabel": F.col("col"),
+              "rowlabel": F.col("row"), "dm_version": F.col("version"), "dm_remerged": F.col("remerged")}
+    coded = {**shared, **{c: F.col(c) for c in ["values_title", "values_value", "qwhere", "rowwhere", "colwhere",
+                                                 "qcond", "rowcond", "colcond", "qrowcond", "qcolcond"]}}
+    out = DE.decode(answers, latest_codebook, coded, shared, "r_version", describe_by_version=False)
+    out = (out.withColumn("Coalesced_Value", F.when(F.col("outcome") == "decoded", F.col("values_title"))
+                                               .otherwise(F.col("value")))
+              .withColumnRenamed("date_dmy", "date").withColumnRenamed("start_dmy", "start_date"))
+    return out.select(*FACT_COLUMNS)
+
+
+def decoded_answers(melted: DataFrame, latest_codebook: DataFrame) -> DataFrame:
+    """Melted answers decoded against each survey's latest codebook, one row per answer
+    and match, equal rows once (the ``decode_answers`` report)."""
+    cols = {"label": F.col("label"), "qlabel": F.col("qlabel"), "qtitle": F.col("qtitle")}
+    coded = {**cols, "values_title": F.col("values_title"), "values_value": F.col("values_value")}
+    answers = melted.select(*ANSWER_COLUMNS).distinct()
+    out = DE.decode(answers, latest_codebook, coded, cols, "r_version", describe_by_version=False)
+    return _with_display_value(out)
+
+
+def _with_display_value(decoded: DataFrame) -> DataFrame:
+    return decoded.withColumn(
+        "Coalesced_Value", F.when(F.col("outcome") == "decoded", F.col("values_title")).otherwise(F.col("value"))
+    ).select(*DECODE_COLUMNS)
+
+
+def option_counts(decoded: DataFrame) -> DataFrame:
+    """Respondents (distinct non-NULL ``createdUid``) and answers per decoded option text
+    of each variable."""
+    d = decoded.where(F.col("outcome") == "decoded")
+    return d.groupBy("surveyid", "label", "Coalesced_Value").agg(
+        F.countDistinct("createdUid").alias("n_respondents"), F.count("*").alias("n_answers"))
 
 
 def _resp(spark: SparkSession, folder: str) -> Responses:
@@ -165,9 +193,7 @@ def decode_answers_respondent_version(spark: SparkSession, folder: str) -> DataF
 
 def option_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Respondents and answers per option of each question, in words."""
-    d = _resp(spark, folder).decode_answers("latest").where(F.col("outcome") == "decoded")
-    return d.groupBy("surveyid", "label", "Coalesced_Value").agg(
-        F.countDistinct("createdUid").alias("n_respondents"), F.count("*").alias("n_answers"))
+    return option_counts(_resp(spark, folder).decode_answers("latest"))
 
 
 def decode_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,3 +107,26 @@ def write_external_table(df: DataFrame, name: str, location: str) -> DataFrame:
         spark.catalog.createTable(name, path=location, source="parquet", schema=renamed.schema)
     renamed.write.insertInto(name, overwrite=True)
     return spark.table(name)
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` as Parquet at ``path`` and returns the table read back: a result fixed
+    before later steps of the same job change its inputs (a ledger, say), and a cut in
+    the lineage that survives lost executors."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one of ``schema`` when nothing was
+    written there yet (the first run of an incremental job)."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as error:  # absent folder
+        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def append_parquet(df: DataFrame, path: str) -> None:
+    df.write.mode("append").parquet(path)
