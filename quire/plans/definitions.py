@@ -14,16 +14,18 @@ from quire.operators import codebook as C
 from quire.operators import questions as Q
 from quire.sources.definitions import parse_definitions
 from quire.sources.names import survey_name_lookup, with_survey_name
-from quire.session import work_root
+from quire.session import new_run_folder
+from quire.sources.sinks import stage
 from quire.sources.tables import Tables
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Writes ``df`` to the session's shared checkpoint folder and returns a DataFrame
-    reading it back, cutting the lineage: later jobs neither recompute it (the XML stage
-    runs once) nor carry its plan, and a lost executor does not force a recompute."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Writes ``df`` as Parquet to a new folder under the session's shared work folder
+    (``spark.checkpoint.dir``) and returns the table read back, cutting the lineage: later
+    jobs neither recompute it (the XML stage runs once) nor carry its plan, and a lost
+    executor does not force a recompute. One pass, unlike an RDD checkpoint, which
+    computes its input twice unless it is cached."""
+    return stage(df, new_run_folder(df.sparkSession, purpose))
 
 
 class Definitions:
@@ -37,7 +39,7 @@ class Definitions:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return materialize(parse_definitions(self.tables.survey_docs))
+        return materialize(parse_definitions(self.tables.survey_docs), "parsed-definitions")
 
     @cached_property
     def chosen(self) -> DataFrame:
@@ -64,7 +66,7 @@ class Definitions:
     def records(self) -> DataFrame:
         """Codebook records (with internal shape columns) of named surveys."""
         kept = Q.kept_questions(Q.question_rows(self.named))
-        return materialize(C.codebook_records(C.expand_loops(kept)))
+        return materialize(C.codebook_records(C.expand_loops(kept)), "codebook-records")
 
     @cached_property
     def codebook(self) -> DataFrame:
@@ -75,7 +77,8 @@ class Definitions:
         """Codebook records of every chosen definition, named or not (surveyname NULL when
         missing); used by the flattening reports, which do not depend on names."""
         named = with_survey_name(self.chosen, self.names, "left")
-        return materialize(C.codebook_records(C.expand_loops(Q.kept_questions(Q.question_rows(named)))))
+        return materialize(C.codebook_records(C.expand_loops(Q.kept_questions(Q.question_rows(named)))),
+                           "codebook-records-all")
 
 
 def _defs(spark: SparkSession, folder: str) -> Definitions:

@@ -16,7 +16,7 @@ from quire.operators.codebook import OPEN_END_TYPE
 from quire.plans.definitions import Definitions
 from quire.schemas import FACT_COLUMNS, RESPONSE_BASE_COLUMNS
 from quire.sources.names import survey_key
-from quire.sources.responses import bad_lines, classify_lines, respondent_records
+from quire.sources.responses import bad_lines, classify_lines, line_texts, respondent_records
 from quire.sources.tables import Tables
 
 # Columns a decode report carries from the answer side.
@@ -40,9 +40,13 @@ class Responses:
     def classified(self) -> DataFrame:
         return classify_lines(self.tables.response_lines)
 
+    @cached_property
+    def texts(self) -> DataFrame:
+        return line_texts(self.tables.response_lines)
+
     @cached_property
     def records(self) -> DataFrame:
-        return respondent_records(self.classified)
+        return respondent_records(self.texts)
 
     @cached_property
     def respondents(self) -> DataFrame:

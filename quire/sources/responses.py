@@ -7,12 +7,15 @@ partitioned; no file has to be read whole by one task, unlike a multi-line JSON
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.versions import is_response_path, survey_from_path
 from quire.schemas import NON_ANSWER_KEYS, RESPONSE_BASE_COLUMNS
 
+# White space trimmed from the ends of a line (the characters of the regular expression
+# class \s).
+WHITESPACE = " \t\n\r\f\u000b"
 # A JSON number outside string literals, matched from where the previous match ended so
 # that string contents are consumed whole and never searched. It is quoted before parsing
 # so that a bare number keeps the text it was written with (``12.50`` stays ``12.50``).
@@ -21,29 +24,44 @@ _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _BARE_NUMBER = r'\G((?:[^"0-9-]++|' + _JSON_STRING + r")*+)(" + _JSON_NUMBER + r")"
 
 
-def classify_lines(response_lines: DataFrame) -> DataFrame:
-    """Every line of a file directly in a survey's ``data`` folder, with ``surveyid``,
-    ``kind`` (``skipped`` for array brackets and blank lines, ``good`` or ``bad``), the
-    record text and, for good lines, the parsed ``fields`` map."""
+def line_texts(response_lines: DataFrame) -> DataFrame:
+    """Every line of a file directly in a survey's ``data`` folder, with ``surveyid`` and
+    ``record_text``: the trimmed line without one leading, else one trailing, comma; NULL
+    for lines that are skipped (array brackets and blank lines)."""
     lines = response_lines.where(is_response_path("path"))
-    trimmed = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
+    trimmed = F.btrim(F.col("line"), F.lit(WHITESPACE))
     skipped = trimmed.isin("[", "]", "")
-    record = (F.when(trimmed.startswith(","), F.regexp_replace(trimmed, "^,", ""))
-              .when(trimmed.endswith(","), F.regexp_replace(trimmed, ",$", ""))
+    record = (F.when(trimmed.startswith(","), trimmed.substr(F.lit(2), F.length(trimmed)))
+              .when(trimmed.endswith(","), trimmed.substr(F.lit(1), F.length(trimmed) - 1))
               .otherwise(trimmed))
-    quoted = F.regexp_replace(record, _BARE_NUMBER, '$1"$2"')
-    fields = F.from_json(quoted, "map<string,string>")
-    return (lines.withColumn("surveyid", survey_from_path("path"))
-                 .withColumn("record_text", F.when(~skipped, record))
-                 .withColumn("fields", F.when(~skipped, fields))
-                 .withColumn("kind", F.when(skipped, "skipped")
-                                      .when(F.col("fields").isNull(), "bad").otherwise("good")))
-
-
-def respondent_records(classified: DataFrame) -> DataFrame:
-    """One typed row per good line: the base variables as columns and every other key in
-    ``answers`` (spelled as written, JSON null kept as a NULL value)."""
-    good = classified.where(F.col("kind") == "good")
+    return lines.select("path", "line_no", "line", "arrived_at", survey_from_path("path").alias("surveyid"),
+                        F.when(~skipped, record).alias("record_text"))
+
+
+def parse_record(record_text) -> Column:
+    """The JSON object of a record as a map of strings, NULL when the text is not one
+    JSON object."""
+    record_text = F.col(record_text) if isinstance(record_text, str) else record_text
+    return F.from_json(F.regexp_replace(record_text, _BARE_NUMBER, '$1"$2"'), "map<string,string>")
+
+
+def classify_lines(response_lines: DataFrame) -> DataFrame:
+    """``line_texts`` with the parsed ``fields`` map and ``kind``: ``skipped``, ``good`` or
+    ``bad``."""
+    parsed = line_texts(response_lines).withColumn("fields", parse_record("record_text"))
+    return parsed.withColumn("kind", F.when(F.col("record_text").isNull(), "skipped")
+                                      .when(F.col("fields").isNull(), "bad").otherwise("good"))
+
+
+def respondent_records(texts: DataFrame) -> DataFrame:
+    """One typed row per good line of ``line_texts``: the base variables as columns and
+    every other key in ``answers`` (spelled as written, JSON null kept as a NULL value).
+
+    The record is parsed once: a bad line parses to NULL and the generator over the
+    one-element array of its parse drops it, so the check and the parse are one step."""
+    parsed = F.filter(F.array(parse_record("record_text")), lambda m: m.isNotNull())
+    good = (texts.where(F.col("record_text").isNotNull())
+                 .select("surveyid", "path", "line_no", "record_text", "arrived_at", F.explode(parsed).alias("fields")))
     base = [F.try_element_at("fields", F.lit(k)).alias(k) for k in RESPONSE_BASE_COLUMNS]
     excluded = F.array(*[F.lit(k) for k in NON_ANSWER_KEYS])
     answers = F.map_filter("fields", lambda k, v: ~F.array_contains(excluded, k))
