@@ -21,6 +21,8 @@ WHITESPACE = " \t\n\r\f\u000b"
 # so that a bare number keeps the text it was written with (``12.50`` stays ``12.50``).
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+# A one-key object that a record cannot plausibly contain (its key is the NUL character).
+_SENTINEL = '{"\\u0000":""}'
 _BARE_NUMBER = r'\G((?:[^"0-9-]++|' + _JSON_STRING + r")*+)(" + _JSON_NUMBER + r")"
 
 
@@ -39,10 +41,17 @@ def line_texts(response_lines: DataFrame) -> DataFrame:
 
 
 def parse_record(record_text) -> Column:
-    """The JSON object of a record as a map of strings, NULL when the text is not one
-    JSON object."""
+    """The JSON object of a record as a map of strings, NULL when the text is not exactly
+    one JSON object. The JSON parser stops at the end of the first value and ignores what
+    follows, so the text is parsed as the first element of an array whose second element
+    is a sentinel object: trailing text or a second object makes the array invalid or
+    moves the sentinel."""
     record_text = F.col(record_text) if isinstance(record_text, str) else record_text
-    return F.from_json(F.regexp_replace(record_text, _BARE_NUMBER, '$1"$2"'), "map<string,string>")
+    quoted = F.regexp_replace(record_text, _BARE_NUMBER, '$1"$2"')
+    objects = F.from_json(F.concat(F.lit("["), quoted, F.lit("," + _SENTINEL + "]")), "array<map<string,string>>")
+    last = F.get(objects, 1)
+    whole = (F.size(objects) == 2) & (F.size(last) == 1) & (F.try_element_at(last, F.lit("\x00")) == "")
+    return F.when(whole, F.get(objects, 0))
 
 
 def classify_lines(response_lines: DataFrame) -> DataFrame:
