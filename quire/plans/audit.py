@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quire.operators import audit as A
 from quire.plans.definitions import Definitions
 from quire.schemas import CHANGE_TYPES
+from quire.session import new_run_folder
+from quire.sources import sinks as S
 from quire.sources.tables import Tables
 
 
@@ -14,9 +16,15 @@ def _codebook(spark: SparkSession, folder: str) -> DataFrame:
     return Definitions(Tables(spark, folder)).codebook
 
 
-def build_change_audit(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    """Every change between consecutive versions of every survey, typed."""
-    return A.change_records(_codebook(spark, folder), strict)
+def build_change_audit(spark: SparkSession, folder: str, strict: bool = False,
+                       output: str | None = None) -> DataFrame:
+    """Every change between consecutive versions of every survey, typed. The records are
+    staged under ``output/changes`` and written as one text report per version pair under
+    ``output/reports``."""
+    output = (output or new_run_folder(spark, "change-audit")).rstrip("/")
+    changes = S.stage(A.change_records(_codebook(spark, folder), strict), f"{output}/changes")
+    S.write_audit_text(changes, f"{output}/reports")
+    return changes
 
 
 def version_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,8 @@ from quire.functions.versions import is_definition_path, is_response_path, surve
 from quire.plans.definitions import Definitions
 from quire.plans.responses import Responses
 from quire.sources.names import survey_name_lookup as name_lookup
+from quire.session import new_run_folder
+from quire.sources import sinks as S
 from quire.sources.tables import Tables
 
 
@@ -19,9 +21,13 @@ def _defs(spark: SparkSession, folder: str) -> Definitions:
     return Definitions(Tables(spark, folder))
 
 
-def build_latest_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct variable list of each survey's newest questionnaire version."""
-    return CT.latest_catalogue(latest_version_records(_defs(spark, folder).codebook))
+def build_latest_catalogue(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Distinct variable list of each survey's newest questionnaire version, published as
+    one Avro catalogue per survey under ``output`` (an existing survey catalogue is never
+    overwritten); returns the catalogue read back."""
+    output = (output or new_run_folder(spark, "latest-catalogue")).rstrip("/")
+    S.write_catalogue(CT.latest_catalogue(latest_version_records(_defs(spark, folder).codebook)), output)
+    return S.read_catalogue(spark, output)
 
 
 def union_to_schema(spark: SparkSession, folder: str) -> DataFrame:

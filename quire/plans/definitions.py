@@ -15,7 +15,7 @@ from quire.operators import questions as Q
 from quire.sources.definitions import parse_definitions
 from quire.sources.names import survey_name_lookup, with_survey_name
 from quire.session import new_run_folder
-from quire.sources.sinks import stage
+from quire.sources.sinks import stage, write_codebook_xml
 from quire.sources.tables import Tables
 
 
@@ -85,9 +85,14 @@ def _defs(spark: SparkSession, folder: str) -> Definitions:
     return Definitions(Tables(spark, folder))
 
 
-def extract_questions(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per question of every usable definition, with raw attributes and titles."""
-    return Q.extract_questions(_defs(spark, folder).questions)
+def extract_questions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """One row per question of every usable definition, with raw attributes and titles.
+    Malformed and DOCTYPE documents go to a reject table (``doc_id``, ``reason``) under
+    ``output/rejects``."""
+    output = (output or new_run_folder(spark, "extract-questions")).rstrip("/")
+    defs = _defs(spark, folder)
+    Q.rejected_definitions(defs.parsed).write.mode("overwrite").parquet(f"{output}/rejects")
+    return Q.extract_questions(defs.questions)
 
 
 def definition_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,6 +168,11 @@ flatten_open_ends = _flatten(("open_end",))
 flatten_open_ends.__doc__ = "Codebook records of the free-text boxes attached to rows and columns."
 
 
-def build_codebook(spark: SparkSession, folder: str) -> DataFrame:
-    """The 29-column codebook of every usable definition of a named survey."""
-    return _defs(spark, folder).codebook
+def build_codebook(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The 29-column codebook of every usable definition of a named survey, published as
+    XML records under ``output``, one folder per survey and version (replacing only the
+    versions written)."""
+    output = (output or new_run_folder(spark, "codebook")).rstrip("/")
+    codebook = _defs(spark, folder).codebook
+    write_codebook_xml(codebook, output)
+    return codebook

@@ -17,6 +17,8 @@ from quire.plans.definitions import Definitions
 from quire.schemas import FACT_COLUMNS, RESPONSE_BASE_COLUMNS
 from quire.sources.names import survey_key
 from quire.sources.responses import bad_lines, classify_lines, line_texts, respondent_records
+from quire.session import new_run_folder
+from quire.sources import sinks as S
 from quire.sources.tables import Tables
 
 # Columns a decode report carries from the answer side.
@@ -137,9 +139,14 @@ def _resp(spark: SparkSession, folder: str) -> Responses:
     return Responses(Tables(spark, folder))
 
 
-def read_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """One typed row per readable respondent record: base variables and an answers map."""
-    return _resp(spark, folder).records.select("surveyid", "path", "line_no", *RESPONSE_BASE_COLUMNS, "answers")
+def read_responses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """One typed row per readable respondent record: base variables and an answers map.
+    Unreadable lines are quarantined (path, line number, text) as Parquet under
+    ``output/quarantine``."""
+    output = (output or new_run_folder(spark, "read-responses")).rstrip("/")
+    resp = _resp(spark, folder)
+    bad_lines(resp.classified).write.mode("overwrite").parquet(f"{output}/quarantine")
+    return resp.records.select("surveyid", "path", "line_no", *RESPONSE_BASE_COLUMNS, "answers")
 
 
 def bad_response_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,6 +264,12 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
     return words.groupBy("surveyid", "word").agg(F.count("*").alias("n"))
 
 
-def build_response_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The 43-column response fact of every response file."""
-    return _resp(spark, folder).fact()
+def build_response_fact(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The 43-column response fact of every response file, written as Avro under
+    ``output/fact`` partitioned by survey (replacing only the surveys written), with the
+    unreadable lines quarantined under ``output/quarantine``; returns the fact read back."""
+    output = (output or new_run_folder(spark, "response-fact")).rstrip("/")
+    resp = _resp(spark, folder)
+    bad_lines(resp.classified).write.mode("overwrite").parquet(f"{output}/quarantine")
+    S.write_fact_avro(resp.fact(), f"{output}/fact")
+    return S.read_fact_avro(spark, f"{output}/fact")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quire.schemas import CODEBOOK_COLUMNS, CODEBOOK_SCHEMA, DELIMITED_COLUMNS, FACT_COLUMNS
+from quire.schemas import CATALOGUE_COLUMNS, CODEBOOK_COLUMNS, CODEBOOK_SCHEMA, DELIMITED_COLUMNS, FACT_COLUMNS
 
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 XML_OPTIONS = {"rootTag": "records", "rowTag": "record"}
@@ -43,6 +43,26 @@ def read_fact_avro(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).format(AVRO).load(path).select(*FACT_COLUMNS)
 
 
+def write_catalogue(catalogue: DataFrame, path: str) -> None:
+    """Avro catalogue files, one folder per survey. A survey whose catalogue already
+    exists under ``path`` is never overwritten: the write is refused before anything is
+    written, and other surveys' catalogues are left alone."""
+    spark = catalogue.sparkSession
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in CATALOGUE_COLUMNS + ["p_survey"]])
+    existing = read_or_empty(spark, path, schema, AVRO).select("p_survey").distinct()
+    clash = (catalogue.select("surveyid").distinct()
+             .join(existing, F.col("surveyid") == F.col("p_survey"), "left_semi").limit(5).collect())
+    if clash:
+        raise FileExistsError(f"catalogues already exist for surveys {[r.surveyid for r in clash]} under {path}")
+    (catalogue.withColumn("p_survey", F.col("surveyid"))
+     .write.mode("append").partitionBy("p_survey").format(AVRO).save(path))
+
+
+def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in CATALOGUE_COLUMNS + ["p_survey"]])
+    return spark.read.schema(schema).format(AVRO).load(path).select(*CATALOGUE_COLUMNS)
+
+
 def audit_lines(changes: DataFrame) -> DataFrame:
     """Report lines ``(QLABEL,CHANGE_TYPE),DETAIL`` per version pair, repeated lines once."""
     line = F.format_string("(%s,%s),%s", F.col("qlabel"), F.col("change_type"), F.coalesce("detail", F.lit("")))
@@ -117,11 +137,11 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """The Parquet table at ``path``, or an empty one of ``schema`` when nothing was
-    written there yet (the first run of an incremental job)."""
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str, fmt: str = "parquet") -> DataFrame:
+    """The table at ``path`` (Parquet unless ``fmt`` says otherwise), or an empty one of
+    ``schema`` when nothing was written there yet (the first run of an incremental job)."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(fmt).load(path)
     except Exception as error:  # absent folder
         if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
             return spark.createDataFrame([], schema)
