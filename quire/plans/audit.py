@@ -66,3 +66,11 @@ option_deleted = _change_report("option_deleted")
 option_recoded = _change_report("option_recoded")
 option_hidden = _change_report("option_hidden")
 option_reinstated = _change_report("option_reinstated")
+
+
+# Reference SQL (DuckDB) of the audit high-water mark; the tests compare the query with it.
+AUDIT_HIGH_WATER_SQL = r"""
+SELECT surveyid, logged_at::TIMESTAMP AS logged_at, report_path, old_version, new_version
+FROM audit_ledger
+QUALIFY new_version = max(new_version) OVER (PARTITION BY surveyid)
+"""

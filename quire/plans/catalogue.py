@@ -81,3 +81,26 @@ def meta_label_answers(spark: SparkSession, folder: str) -> DataFrame:
 def prefix_codebook_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The response fact with codebook-derived columns prefixed ``datamap_``."""
     return CT.prefix_codebook_columns(Responses(Tables(spark, folder)).fact())
+
+
+# Reference SQL (DuckDB) of the lookup and file-listing queries; the tests compare each
+# query with its statement.
+SURVEY_NAME_LOOKUP_SQL = r"""
+SELECT survey_key, min(name) AS surveyname
+FROM (SELECT lower(trim(survey_id, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS survey_key,
+             trim(survey_friendly_name, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS name
+      FROM survey_names)
+WHERE survey_key IS NOT NULL AND survey_key <> ''
+GROUP BY survey_key
+"""
+
+SCAN_BY_SURVEY_SQL = r"""
+SELECT regexp_extract(path, '^/landing/surveys/([^/]+)/', 1) AS surveyid, path, kind, count(*) AS n_rows,
+       min(arrived_at)::TIMESTAMP AS first_arrived_at
+FROM (SELECT path, arrived_at, 'definition' AS kind FROM survey_docs
+      WHERE regexp_matches(path, '^/landing/surveys/[^/]+/surveyxml/[^/]+$')
+      UNION ALL
+      SELECT path, arrived_at, 'responses' FROM response_lines
+      WHERE regexp_matches(path, '^/landing/surveys/[^/]+/data/[^/]+$'))
+GROUP BY ALL
+"""

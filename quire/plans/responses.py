@@ -273,3 +273,108 @@ def build_response_fact(spark: SparkSession, folder: str, output: str | None = N
     bad_lines(resp.classified).write.mode("overwrite").parquet(f"{output}/quarantine")
     S.write_fact_avro(resp.fact(), f"{output}/fact")
     return S.read_fact_avro(spark, f"{output}/fact")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the
+# respondent queries return, straight from the raw lines; the tests compare each query
+# with its statement. RESPONDENT_LINES_SQL is the shared prefix: every good line with its
+# record text, parsed map, base variables, answer count, marker version and dates.
+RESPONDENT_LINES_SQL = r"""
+WITH lines AS (
+  SELECT path, line_no, line, arrived_at,
+         regexp_extract(path, '^/landing/surveys/([^/]+)/', 1) AS surveyid,
+         trim(line, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS t
+  FROM response_lines
+  WHERE regexp_matches(path, '^/landing/surveys/[^/]+/data/[^/]+$')
+), recs AS (
+  SELECT *, CASE WHEN t IN ('[', ']', '') THEN NULL
+                 WHEN starts_with(t, ',') THEN substr(t, 2)
+                 WHEN ends_with(t, ',') THEN substr(t, 1, length(t) - 1)
+                 ELSE t END AS rec
+  FROM lines
+), checked AS (
+  SELECT *, CASE WHEN json_valid(rec) THEN json_type(rec::JSON) = 'OBJECT' ELSE false END AS one_object
+  FROM recs WHERE rec IS NOT NULL
+), good AS (
+  SELECT surveyid, path, line_no, arrived_at, rec, json_transform(rec, '"MAP(VARCHAR, JSON)"') AS m
+  FROM checked WHERE one_object
+), base AS (
+  SELECT surveyid, path, line_no, arrived_at, rec,
+         json_extract_string(rec, '$.uuid') AS uuid, json_extract_string(rec, '$.status') AS status,
+         json_extract_string(rec, '$.markers') AS markers, json_extract_string(rec, '$.date') AS date,
+         json_extract_string(rec, '$.start_date') AS start_date,
+         length(list_filter(map_entries(m), lambda e: e.value IS NOT NULL AND NOT list_contains(
+           ['uuid', 'record', 'session', 'status', 'url', 'markers', 'date', 'start_date', 'qtime', 'userAgent',
+            'ipAddress', 'source', 'list', 'vbrowser', 'vos', 'vmobiledevice', 'dcua', 'xMO', 'accnum',
+            'createdUid', 'vlist', 'vmobileos', 'hIEversion', 'version', 'variable', 'value'], e.key))) AS n_answers
+  FROM good
+), marked AS (
+  SELECT *, split_part(markers, ',', 1) AS m1,
+         regexp_extract(date, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})',
+                        ['mo', 'd', 'y', 'h', 'mi']) AS dp,
+         regexp_extract(start_date, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})',
+                        ['mo', 'd', 'y', 'h', 'mi']) AS sp
+  FROM base
+), respondents AS (
+  SELECT *,
+         CASE WHEN m1 IS NULL OR m1 = '' OR strpos(m1, '_') = 0 THEN 'v1'
+              ELSE regexp_extract(m1, '_([^_]*)$', 1) END AS r_version,
+         CASE WHEN strpos(m1, '_') > 0 THEN m1 ELSE 'v26' END AS r_remerged,
+         CASE WHEN dp.mo <> '' AND TRY_CAST(dp.h AS INTEGER) <= 23 AND TRY_CAST(dp.mi AS INTEGER) <= 59
+              THEN TRY_CAST(dp.y || '-' || lpad(dp.mo, 2, '0') || '-' || lpad(dp.d, 2, '0') AS DATE) END AS day,
+         CASE WHEN sp.mo <> '' AND TRY_CAST(sp.h AS INTEGER) <= 23 AND TRY_CAST(sp.mi AS INTEGER) <= 59
+              THEN TRY_CAST(sp.y || '-' || lpad(sp.mo, 2, '0') || '-' || lpad(sp.d, 2, '0') AS DATE) END AS start_day
+  FROM marked
+)
+"""
+
+RESPONDENT_UID_SQL = RESPONDENT_LINES_SQL + """
+SELECT path, line_no, surveyid, uuid || '_' || surveyid AS createdUid FROM respondents
+"""
+
+MARKER_VERSIONS_SQL = RESPONDENT_LINES_SQL + """
+SELECT path, line_no, surveyid, markers, r_version, r_remerged,
+       CASE WHEN regexp_matches(r_version, '^v[0-9]+$') AND TRY_CAST(substr(r_version, 2) AS INTEGER) >= 26
+            THEN r_version ELSE 'v26' END AS r_version_floor
+FROM respondents
+"""
+
+REFORMAT_DATES_SQL = RESPONDENT_LINES_SQL + """
+SELECT path, line_no, date,
+       CASE WHEN day IS NOT NULL THEN strftime(day, '%d/%m/%Y') || ' ' || lpad(dp.h, 2, '0') || ':' || lpad(dp.mi, 2, '0')
+            END AS date_dmy,
+       CASE WHEN start_day IS NOT NULL
+            THEN strftime(start_day, '%d/%m/%Y') || ' ' || lpad(sp.h, 2, '0') || ':' || lpad(sp.mi, 2, '0') END AS start_dmy,
+       CASE WHEN date IS NULL OR strpos(date, '/') = 0 THEN ''
+            ELSE (WITH q AS (SELECT length(date) - strpos(reverse(date), '/') AS p)
+                  SELECT CASE WHEN p >= 5 AND length(date) >= 10 AND p + 1 <= 10
+                              THEN substr(date, p - 1, 3) || substr(date, p - 4, 2) || '/' || substr(date, p + 2, 9 - p)
+                              ELSE '' END FROM q) END AS date_swapped
+FROM respondents
+"""
+
+VERSIONS_IN_USE_SQL = RESPONDENT_LINES_SQL + """
+SELECT surveyid, path, r_version,
+       CASE WHEN regexp_matches(r_version, '^v[0-9]+$') THEN TRY_CAST(substr(r_version, 2) AS INTEGER) END AS version_no,
+       count(*) AS n_respondents
+FROM respondents GROUP BY surveyid, path, r_version
+"""
+
+RESPONDENT_COMPLETION_SQL = RESPONDENT_LINES_SQL + """
+SELECT surveyid, r_version, count(*) AS n_respondents,
+       count(*) FILTER (WHERE status = '3') AS n_complete,
+       count(*) FILTER (WHERE n_answers = 0) AS n_empty,
+       avg(n_answers) AS avg_answers
+FROM respondents GROUP BY surveyid, r_version
+"""
+
+DUPLICATE_RESPONDENTS_SQL = RESPONDENT_LINES_SQL + """
+SELECT surveyid, uuid, count(*) AS n_lines, count(DISTINCT path) AS n_files, count(DISTINCT rec) AS n_versions
+FROM respondents WHERE uuid IS NOT NULL
+GROUP BY surveyid, uuid HAVING count(*) >= 2
+"""
+
+BAD_RESPONSE_LINES_SQL = RESPONDENT_LINES_SQL + """
+SELECT path, line_no, surveyid, line, count(*) OVER (PARTITION BY path) AS n_bad_in_file
+FROM checked WHERE NOT one_object
+"""
