@@ -196,8 +196,9 @@ def changes_of_type(changes: DataFrame, change: str) -> DataFrame:
 
 def audit_high_water(ledger: DataFrame) -> DataFrame:
     """Ledger entries carrying each survey's highest audited new version (ties kept)."""
-    w = Window.partitionBy("surveyid")
-    return (ledger.withColumn("_top", F.max("new_version").over(w)).where(F.col("new_version") == F.col("_top"))
+    top = ledger.groupBy("surveyid").agg(F.max("new_version").alias("_top"))
+    return (ledger.join(top, (ledger["surveyid"] == top["surveyid"]) & (ledger["new_version"] == top["_top"]),
+                        "left_semi")
                   .select("surveyid", "logged_at", "report_path", "old_version", "new_version"))
 
 

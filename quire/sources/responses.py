@@ -7,7 +7,7 @@ partitioned; no file has to be read whole by one task, unlike a multi-line JSON
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.versions import is_response_path, survey_from_path
@@ -21,9 +21,9 @@ WHITESPACE = " \t\n\r\f\u000b"
 # so that a bare number keeps the text it was written with (``12.50`` stays ``12.50``).
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_BARE_NUMBER = r'\G((?:[^"0-9-]++|' + _JSON_STRING + r")*+)(" + _JSON_NUMBER + r")"
 # A one-key object that a record cannot plausibly contain (its key is the NUL character).
 _SENTINEL = '{"\\u0000":""}'
-_BARE_NUMBER = r'\G((?:[^"0-9-]++|' + _JSON_STRING + r")*+)(" + _JSON_NUMBER + r")"
 
 
 def line_texts(response_lines: DataFrame) -> DataFrame:
@@ -80,7 +80,8 @@ def respondent_records(texts: DataFrame) -> DataFrame:
 
 def bad_lines(classified: DataFrame) -> DataFrame:
     """Lines that are neither skipped nor one JSON object, with the bad-line count of
-    their file (a window per file; files are small next to the whole table)."""
-    bad = classified.where(F.col("kind") == "bad")
-    return bad.select("path", "line_no", "surveyid", "line",
-                      F.count("*").over(Window.partitionBy("path")).alias("n_bad_in_file"))
+    their file. The count is an aggregate joined back by path, so a file with very many
+    bad lines is counted with partial aggregation instead of in one task."""
+    bad = classified.where(F.col("kind") == "bad").select("path", "line_no", "surveyid", "line")
+    per_file = bad.groupBy("path").agg(F.count("*").alias("n_bad_in_file"))
+    return bad.join(per_file, "path").select("path", "line_no", "surveyid", "line", "n_bad_in_file")
