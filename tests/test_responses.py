@@ -120,3 +120,13 @@ def test_invalid_respondents_checks(spark, landing):
     folder = _golden(landing)
     got = sorted((r.line_no, r.check) for r in reports.invalid_respondents(spark, folder).collect())
     assert got == [(3, "no_marker"), (4, "no_answers"), (4, "no_marker")]
+
+
+def test_trailing_text_or_second_object_makes_a_line_bad(spark, landing):
+    landing.lines({"/landing/surveys/s2/data/t.json": [
+        '{"uuid":"a"} trailing', '{"uuid":"b"}{"uuid":"c"}', '{"uuid":"d"}]', '{"uuid":"e"},{"uuid":"f"}',
+        '{"uuid":"g"}']})
+    good = [r.uuid for r in responses.read_responses(spark, landing.folder).collect()]
+    bad = sorted(r.line_no for r in responses.bad_response_lines(spark, landing.folder).collect())
+    assert good == ["g"]
+    assert bad == [1, 2, 3, 4]
