@@ -40,24 +40,44 @@ def line_texts(response_lines: DataFrame) -> DataFrame:
                         F.when(~skipped, record).alias("record_text"))
 
 
-def parse_record(record_text) -> Column:
-    """The JSON object of a record as a map of strings, NULL when the text is not exactly
-    one JSON object. The JSON parser stops at the end of the first value and ignores what
-    follows, so the text is parsed as the first element of an array whose second element
-    is a sentinel object: trailing text or a second object makes the array invalid or
-    moves the sentinel."""
+def _record_objects(record_text) -> Column:
+    """The record text parsed as the first element of an array whose second element is a
+    sentinel object (bare numbers quoted first). The JSON parser stops at the end of the
+    first value and ignores what follows, so trailing text or a second object makes the
+    array invalid or moves the sentinel."""
     record_text = F.col(record_text) if isinstance(record_text, str) else record_text
     quoted = F.regexp_replace(record_text, _BARE_NUMBER, '$1"$2"')
-    objects = F.from_json(F.concat(F.lit("["), quoted, F.lit("," + _SENTINEL + "]")), "array<map<string,string>>")
+    return F.from_json(F.concat(F.lit("["), quoted, F.lit("," + _SENTINEL + "]")), "array<map<string,string>>")
+
+
+def _one_object(objects) -> Column:
+    """The first element of a ``_record_objects`` array when the text was exactly one JSON
+    object, else NULL."""
+    objects = F.col(objects) if isinstance(objects, str) else objects
     last = F.get(objects, 1)
     whole = (F.size(objects) == 2) & (F.size(last) == 1) & (F.try_element_at(last, F.lit("\x00")) == "")
     return F.when(whole, F.get(objects, 0))
 
 
+def parse_record(record_text) -> Column:
+    """The JSON object of a record as a map of strings, NULL when the text is not exactly
+    one JSON object. As one expression it refers to the parse several times; jobs use
+    ``with_fields``, which parses each line once."""
+    return _one_object(_record_objects(record_text))
+
+
+def with_fields(df: DataFrame, record_text: str = "record_text", name: str = "fields") -> DataFrame:
+    """``df`` with the parsed record map ``name`` (NULL for a text that is not one JSON
+    object). The parse is a projection of its own and the checks a second one over its
+    result; the optimizer does not merge the two, because that would repeat the parse."""
+    parsed = df.withColumn("_objects", _record_objects(record_text))
+    return parsed.withColumn(name, _one_object("_objects")).drop("_objects")
+
+
 def classify_lines(response_lines: DataFrame) -> DataFrame:
     """``line_texts`` with the parsed ``fields`` map and ``kind``: ``skipped``, ``good`` or
     ``bad``."""
-    parsed = line_texts(response_lines).withColumn("fields", parse_record("record_text"))
+    parsed = with_fields(line_texts(response_lines))
     return parsed.withColumn("kind", F.when(F.col("record_text").isNull(), "skipped")
                                       .when(F.col("fields").isNull(), "bad").otherwise("good"))
 
@@ -66,11 +86,14 @@ def respondent_records(texts: DataFrame) -> DataFrame:
     """One typed row per good line of ``line_texts``: the base variables as columns and
     every other key in ``answers`` (spelled as written, JSON null kept as a NULL value).
 
-    The record is parsed once: a bad line parses to NULL and the generator over the
-    one-element array of its parse drops it, so the check and the parse are one step."""
-    parsed = F.filter(F.array(parse_record("record_text")), lambda m: m.isNotNull())
-    good = (texts.where(F.col("record_text").isNotNull())
-                 .select("surveyid", "path", "line_no", "record_text", "arrived_at", F.explode(parsed).alias("fields")))
+    Each line is parsed once, in a projection below the generator: a bad line parses to
+    NULL and the generator over the one-element array of its parse drops it. A filter
+    on the parse would be pushed below the projection and parse every line twice, and a
+    parse inside the generator expression is evaluated once per reference."""
+    parsed = with_fields(texts.where(F.col("record_text").isNotNull())
+                         .select("surveyid", "path", "line_no", "record_text", "arrived_at"))
+    good = parsed.select("surveyid", "path", "line_no", "record_text", "arrived_at",
+                         F.explode(F.filter(F.array("fields"), lambda m: m.isNotNull())).alias("fields"))
     base = [F.try_element_at("fields", F.lit(k)).alias(k) for k in RESPONSE_BASE_COLUMNS]
     excluded = F.array(*[F.lit(k) for k in NON_ANSWER_KEYS])
     answers = F.map_filter("fields", lambda k, v: ~F.array_contains(excluded, k))
