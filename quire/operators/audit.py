@@ -194,6 +194,16 @@ def changes_of_type(changes: DataFrame, change: str) -> DataFrame:
     return changes.where(F.col("change_type") == CHANGE_TYPES[change]).select(*CHANGE_COLUMNS)
 
 
+def change_summary(changes: DataFrame) -> DataFrame:
+    """Change records (``change_records`` output) counted per survey, version pair and
+    change type, with the number of distinct questions they touch. Counted per question
+    first, then per type: both are grouped counts with partial aggregation before the
+    shuffle, so a survey with very many changes is not gathered into one task."""
+    per_question = changes.groupBy(*PAIR, "change_type", "qlabel").agg(F.count("*").alias("_n"))
+    return per_question.groupBy(*PAIR, "change_type").agg(
+        F.sum("_n").alias("n_changes"), F.count("qlabel").alias("n_questions"))
+
+
 def audit_high_water(ledger: DataFrame) -> DataFrame:
     """Ledger entries carrying each survey's highest audited new version (ties kept)."""
     top = ledger.groupBy("surveyid").agg(F.max("new_version").alias("_top"))

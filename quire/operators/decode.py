@@ -87,4 +87,4 @@ def latest_version_records(codebook: DataFrame) -> DataFrame:
     versions = codebook.select("surveyid", "version").distinct().withColumn("_n", version_number("version"))
     latest = versions.groupBy("surveyid").agg(F.max("_n").alias("_n"))
     keep = versions.join(latest, ["surveyid", "_n"]).select("surveyid", "version")
-    return codebook.join(keep, ["surveyid", "version"], "left_semi")
+    return codebook.join(keep, ["surveyid", "version"], "left_semi").select(*codebook.columns)

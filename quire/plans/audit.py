@@ -37,6 +37,12 @@ def audit_high_water(spark: SparkSession, folder: str) -> DataFrame:
     return A.audit_high_water(Tables(spark, folder).audit_ledger)
 
 
+def survey_change_summary(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """How large each questionnaire revision is: change records and distinct questions
+    per survey, version pair and change type."""
+    return A.change_summary(A.change_records(_codebook(spark, folder), strict))
+
+
 def _change_report(change: str):
     def report(spark: SparkSession, folder: str) -> DataFrame:
         return A.changes_of_type(A.change_records(_codebook(spark, folder)), change)

@@ -12,6 +12,7 @@ from quire.functions.versions import version_from_file_name
 from quire.functions.markers import version_number
 from quire.operators import codebook as C
 from quire.operators import questions as Q
+from quire.operators.decode import latest_version_records
 from quire.sources.definitions import parse_definitions
 from quire.sources.names import survey_name_lookup, with_survey_name
 from quire.session import new_run_folder
@@ -130,6 +131,12 @@ def latest_versions(spark: SparkSession, folder: str) -> DataFrame:
     return Q.latest_versions(_defs(spark, folder).chosen)
 
 
+def latest_codebook(spark: SparkSession, folder: str) -> DataFrame:
+    """The 29-column codebook records of each survey's numerically newest version, the
+    codebook that answers are decoded against."""
+    return latest_version_records(_defs(spark, folder).codebook)
+
+
 def version_from_path(spark: SparkSession, folder: str) -> DataFrame:
     """The version in each definition file name checked against the one in the document."""
     parsed = _defs(spark, folder).parsed
