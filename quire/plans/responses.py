@@ -90,14 +90,24 @@ def response_fact(respondents: DataFrame, latest_codebook: DataFrame, names: Dat
     """The 43-column fact of respondent records (``with_respondent_fields`` output):
     every answer decoded against ``latest_codebook``, with the survey's display name from
     the cleaned name master ``names`` (empty when missing). Rows equal in every column
-    are kept once per file."""
-    resp = respondents.withColumn("_k", survey_key("surveyid")).join(
+    are kept once per file.
+
+    Copies of a record within one file are collapsed first, at respondent level: the
+    de-duplication is an aggregate with partial aggregation, so even a group of copies
+    holding a large share of all records leaves each task as one row. The melted answers
+    are then range-partitioned by survey, file, respondent, variable and value (ranges are
+    sampled, so a large survey spreads over many tasks while a task holds few surveys); the
+    exact row de-duplication reuses that partitioning, and the survey-partitioned write
+    makes about one file per task instead of one per task and survey."""
+    unique = respondents.dropDuplicates(["path", "record_text"])
+    resp = unique.withColumn("_k", survey_key("surveyid")).join(
         names.withColumnRenamed("survey_key", "_k"), "_k", "left").drop("_k")
     resp = resp.withColumn("survey_name", F.coalesce(F.col("surveyname"), F.lit("")))
     keep = ["path", "xMO", "dcua", "ipAddress", "markers", "qtime", "record", "session", "status", "url",
             "userAgent", "uuid", "r_remerged", "r_version", "createdUid", "surveyid", "date_dmy", "start_dmy",
             "survey_name"]
-    answers = R.melt(resp, *keep).distinct()
+    answers = (R.melt(resp, *keep)
+               .repartitionByRange("surveyid", "path", "createdUid", "variable", "value").distinct())
     shared = {"label": F.col("label"), "qlabel": F.col("qlabel"), "qtitle": F.btrim(F.col("qtitle")),
               "qalttitle": F.col("qalttitle"), "rowTitle": F.col("rowTitle"), "colTitle": F.col("colTitle"),
               "title": F.btrim(F.col("title")), "type": F.col("type"), "collabel": F.col("col"),
