@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.llm import fingerprints, language, mixing, packing, quality_rules, simhash, token_counts, toxicity
+from quire.llm import fingerprints, html_text, language, mixing, packing, passages, quality_rules, simhash, token_counts, toxicity
 
 #: In chain order: toxic text, and toxic text that is also of low quality.
 TOXICITY = {"toxic": "toxic = 1", "toxic_junk": "toxic = 1 AND quality = 0"}
@@ -65,3 +65,13 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents."""
     return token_counts.count_tokens(_read(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Visible text of all pages, laid out in lines."""
+    return html_text.extract_text(_read(spark, folder, "pages"), ["page_id", "url"])
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with another, also with edits."""
+    return passages.find_passages(_read(spark, folder, "documents")).drop("row")

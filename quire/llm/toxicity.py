@@ -182,3 +182,10 @@ def predict_toxicity(docs: DataFrame, chain: Chain, keep: list[str]) -> DataFram
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema]
     fields += [f"`p_{c}` double" for c in chain.categories] + [f"`{c}` boolean" for c in chain.categories]
     return source.mapInArrow(predict, ", ".join(fields))
+
+
+def without_category(docs: DataFrame, chain: Chain, category: str) -> DataFrame:
+    """The documents, with their own columns, that aren't assigned the category."""
+    whole = docs.select("text", F.struct(*[docs[c] for c in docs.columns]).alias("_document"))
+    found = predict_toxicity(whole, chain, ["_document"])
+    return found.where(~F.col(category)).select(*[F.col("_document")[c].alias(c) for c in docs.columns])
