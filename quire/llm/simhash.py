@@ -106,7 +106,9 @@ def close_pairs(codes: DataFrame, bits: int) -> DataFrame:
     views = _views(bits)
     steps = F.array(*[F.struct(F.lit(v).cast("byte").alias("view"), F.lit(_signed(~mask & (1 << 64) - 1)).alias("kept"), F.lit(_signed(flip)).alias("flip"))
                       for v, (mask, flips) in enumerate(views) for flip in flips])
-    variants = (codes.select("code", F.explode(steps).alias("s"))
+    # Few bytes become many rows here, so they are spread over all tasks first.
+    spread = codes.select("code").repartition(int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    variants = (spread.select("code", F.explode(steps).alias("s"))
                 .select("s.view", F.col("code").bitwiseAND(F.col("s.kept")).bitwiseXOR(F.col("s.flip")).alias("variant"), "code"))
     masks = np.array([m for m, _ in views], np.uint64)
 
