@@ -13,8 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
-SEGMENT_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+SEGMENT_BYTES = 1 << 18
 
 # An odd multiplier and its inverse modulo 2**64.
 _RATIO = 0x9E3779B97F4A7C15

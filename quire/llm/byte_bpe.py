@@ -39,7 +39,7 @@ class Encoder:
 
     borders = re.compile(r"(?<=\S) (?=\S)")
 
-    def __init__(self, path: str, most_words: int = 600_000):
+    def __init__(self, path: str, most_words: int = 300_000):
         self.encoding = load(path)
         self.special = set(self.encoding.special_tokens_set)
         self.most_words = most_words

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.arrowtext import LOWER, WORD, Spans, Texts, blocks, windows
 
-SEED_WORDS, SEED_WINDOW = 5, 10
+SEED_WORDS, SEED_WINDOW = 5, 16
 #: Words between two matches of a chain, and words aligned beyond its ends.
 MOST_GAP, MARGIN = 64, 64
 GAP_COST = 0.05
@@ -293,6 +293,6 @@ def without_passages(docs: DataFrame) -> DataFrame:
         return pd.Series([t if s is None else cut_words(t, [int(x) for x in s]) for t, s in zip(texts, spans, strict=True)], dtype=object)
 
     named = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    left = named.join(cuts, "_row", "left").withColumn("_left", cut("text", "_cuts"))
-    kept = left.where(F.col("_cuts").isNull() | F.col("_left").rlike(ANY_WORD))
+    left = named.join(cuts, "_row", "left").withColumn("_left", cut(F.when(F.col("_cuts").isNotNull(), F.col("text")), "_cuts"))
+    kept = left.where(F.col("_cuts").isNull() | F.col("_left").rlike(ANY_WORD)).withColumn("_left", F.coalesce("_left", "text"))
     return kept.select(*[F.col("_left" if c == "text" else c).alias(c) for c in docs.columns])

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 CHUNK, OVERLAP = 65_536, 256
-MOST_WORDS = 1_000_000
+MOST_WORDS = 500_000
 SPACE = " \n\t\r"
 _ONE_SPACE = str.maketrans(dict.fromkeys(SPACE, " "))
 

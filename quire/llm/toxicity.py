@@ -164,12 +164,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: dict[str, str],
     return fit_chain(names, words, x, own[names].to_numpy(bool).reshape(len(own), len(names)))
 
 
-def predict_toxicity(docs: DataFrame, chain: Chain, keep: list[str]) -> DataFrame:
+def predict_toxicity(docs: DataFrame, chain: Chain, keep: list[str], text: str = "text") -> DataFrame:
     """The kept columns with ``p_<category>`` and ``<category>`` (assigned or not) for each category."""
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in blocks(batch):
+            for part, texts in blocks(batch, text):
                 p = chain.predict(features(texts, chain.words))
                 new = {f"p_{c}": pa.array(p[:, k]) for k, c in enumerate(chain.categories)}
                 new |= {c: pa.array(p[:, k] >= chain.thresholds[k]) for k, c in enumerate(chain.categories)}
@@ -178,7 +178,7 @@ def predict_toxicity(docs: DataFrame, chain: Chain, keep: list[str]) -> DataFram
     clash = {n for c in chain.categories for n in (c, f"p_{c}")} & set(keep)
     if clash:
         raise ValueError(f"kept columns have the names of new ones: {sorted(clash)}")
-    source = docs.select(*dict.fromkeys([*keep, "text"]))
+    source = docs.select(*dict.fromkeys([*keep, text]))
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema]
     fields += [f"`p_{c}` double" for c in chain.categories] + [f"`{c}` boolean" for c in chain.categories]
     return source.mapInArrow(predict, ", ".join(fields))
@@ -186,6 +186,6 @@ def predict_toxicity(docs: DataFrame, chain: Chain, keep: list[str]) -> DataFram
 
 def without_category(docs: DataFrame, chain: Chain, category: str) -> DataFrame:
     """The documents, with their own columns, that aren't assigned the category."""
-    whole = docs.select("text", F.struct(*[docs[c] for c in docs.columns]).alias("_document"))
-    found = predict_toxicity(whole, chain, ["_document"])
-    return found.where(~F.col(category)).select(*[F.col("_document")[c].alias(c) for c in docs.columns])
+    own = [f"_{i}" for i in range(len(docs.columns))]  # so that no name clashes with a new column
+    found = predict_toxicity(docs.toDF(*own), chain, own, text=own[docs.columns.index("text")])
+    return found.where(~F.col(category)).select(*own).toDF(*docs.columns)
