@@ -11,9 +11,13 @@ distinct titles and codes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quire.session import new_run_folder
+from quire.sources.sinks import stage
 from quire.functions.audit_text import change_message, option_message
 from quire.functions.markers import version_number
 from quire.functions.visibility import hidden, hidden_strict
@@ -56,13 +60,26 @@ def _titles(c: str) -> Column:
 
 
 def _joined(old: DataFrame, new: DataFrame, keys: list[str], aggs: dict[str, Column]) -> DataFrame:
+    """Both versions of each question, row, column or option side by side. The result is staged,
+    because every change type of the grain reads it: one join for all of them."""
     o = old.groupBy(*keys).agg(F.lit(True).alias("exists"), *[e.alias(n) for n, e in aggs.items()])
     n = new.groupBy(*keys).agg(F.lit(True).alias("exists"), *[e.alias(n) for n, e in aggs.items()])
-    o = o.select(*keys, *[F.col(c).alias(f"o_{c}") for c in o.columns if c not in keys])
-    n = n.select(*keys, *[F.col(c).alias(f"n_{c}") for c in n.columns if c not in keys])
-    return (o.join(n, keys, "full_outer")
-             .withColumn("o_exists", F.coalesce("o_exists", F.lit(False)))
-             .withColumn("n_exists", F.coalesce("n_exists", F.lit(False))))
+    names = [c for c in o.columns if c not in keys]
+    o, n = o.toDF(*[f"o_{c}" for c in o.columns]), n.toDF(*[f"n_{c}" for c in n.columns])
+    both = o.join(n, _same("o_", "n_", keys), "full_outer").select(
+        *[F.coalesce(f"o_{k}", f"n_{k}").alias(k) for k in keys],
+        *[F.coalesce(c, F.lit(False)).alias(c) for c in ("o_exists", "n_exists")],
+        *[f"{side}_{c}" for side in ("o", "n") for c in names if c != "exists"])
+    return stage(both, new_run_folder(old.sparkSession, "audit-grain"))
+
+
+def _same(a: str, b: str, keys: list[str]) -> Column:
+    """Equal keys under two prefixes; missing labels are equal to each other."""
+    return reduce(Column.__and__, [F.col(a + k).eqNullSafe(F.col(b + k)) for k in keys])
+
+
+def _without(changes: DataFrame, gone: DataFrame, keys: list[str]) -> DataFrame:
+    return changes.join(gone.toDF(*[f"gone_{k}" for k in keys]), _same("", "gone_", keys), "left_anti")
 
 
 def _concat_details(details: Column) -> Column:
@@ -151,7 +168,7 @@ def change_records(codebook: DataFrame, strict: bool = False, pairs: DataFrame |
         item = F.col(axis)
         added = _exploded(j, f"{change_prefix}_added", ~F.col("o_exists"), F.col("n_titles"), item, lambda x: x["t"])
         deleted = _exploded(j, f"{change_prefix}_deleted", ~F.col("n_exists"), F.col("o_titles"), item, lambda x: x["t"])
-        out += [added.join(gone, qk, "left_anti"), deleted.join(gone, qk, "left_anti")]
+        out += [_without(added, gone, qk), _without(deleted, gone, qk)]
         out += _hidden_changes(j, f"{change_prefix}_hidden", f"{change_prefix}_reinstated", "titles", item, strict)
         text_pairs = F.flatten(F.transform("o_titles_e", lambda ot: F.transform(
             F.filter("n_titles_e", lambda nt: nt != ot), lambda nt: change_message(label, ot, nt))))
@@ -176,7 +193,7 @@ def change_records(codebook: DataFrame, strict: bool = False, pairs: DataFrame |
                       lambda x: option_message(F.lit(None), x["t"]))
     deleted = _exploded(j, "option_deleted", ~F.col("n_exists"), F.col("o_codes"), item,
                         lambda x: option_message(x["t"], F.lit(None)))
-    out += [added.join(gone, qk, "left_anti"), deleted.join(gone, qk, "left_anti")]
+    out += [_without(added, gone, qk), _without(deleted, gone, qk)]
     recoded = F.flatten(F.transform("o_codes", lambda oc: F.transform(
         F.filter("n_codes", lambda nc: oc["t"].isNotNull() & nc["t"].isNotNull() & (nc["t"] != oc["t"])),
         lambda nc: option_message(oc["t"], nc["t"]))))

@@ -80,7 +80,7 @@ def expand_loops(kept: DataFrame) -> DataFrame:
 
 def loop_report(expanded: DataFrame) -> DataFrame:
     """One row per looped question and iteration with its label, cleaned title and rows."""
-    return expanded.where(F.col("iteration").isNotNull()).select(
+    return expanded.where(F.col("in_loop")).select(
         "doc_id", "surveyid", "version", "iteration", "qlabel", clean_text("qtitle_raw").alias("qtitle"),
         F.transform("rows", lambda r: r["label"]).alias("rows"))
 
@@ -142,7 +142,7 @@ def _record(shape: Column, vr: Column, vc: Column, op: Column, typ: Column, open
         collapse_and_trim(row_item_where).alias("rowwhere"), null_if_empty(col_item_where).alias("colwhere"),
         null_if_empty(F.col("qgroupby")).alias("qgroupby"), null_if_empty(open_col).alias("open"),
         null_if_empty(value).alias("value"), null_if_empty(op["label"]).alias("values_label"),
-        shape.alias("shape"), F.col("in_loop"), F.col("doc_id"),
+        shape.alias("shape"), F.col("in_loop"), F.col("doc_id"), op["code"].alias("raw_code"),
         F.coalesce(vr["alt"], F.when(op["axis"] == "row", op["alt"])).alias("alt_row"),
         F.coalesce(vc["alt"], F.when(op["axis"].isin("col", "choice"), op["alt"])).alias("alt_col"),
     ]
@@ -173,8 +173,10 @@ def codebook_records(expanded: DataFrame) -> DataFrame:
 
 
 def flatten_report(records: DataFrame, shapes: tuple[str, ...]) -> DataFrame:
-    """Records of questions outside loops with the given shapes, ten report columns."""
-    return records.where(~F.col("in_loop") & F.col("shape").isin(*shapes)).select(*FLATTEN_COLUMNS)
+    """Records of questions outside loops with the given shapes, ten report columns; codes are
+    those of the definition, not cleaned."""
+    own = records.where(~F.col("in_loop") & F.col("shape").isin(*shapes))
+    return own.withColumn("values_value", F.col("raw_code")).select(*FLATTEN_COLUMNS)
 
 
 def codebook(records: DataFrame) -> DataFrame:

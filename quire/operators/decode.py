@@ -23,8 +23,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.markers import version_number
-
 
 def normalised_label(c) -> Column:
     """How a variable name is matched when it has no exact code: trimmed of spaces,
@@ -35,14 +33,15 @@ def normalised_label(c) -> Column:
 
 def decode(answers: DataFrame, codebook: DataFrame, decoded_columns: dict[str, Column],
            described_columns: dict[str, Column], answer_version: str | None,
-           describe_by_version: bool) -> DataFrame:
+           describe_by_version: bool, coded_only: bool = False) -> DataFrame:
     """Joins ``answers`` (``surveyid``, ``variable``, ``value`` and, when given, the version
     column ``answer_version``) to ``codebook`` records.
 
     ``decoded_columns`` and ``described_columns`` map output names to expressions over
     codebook columns, taken from the matched record for decoded and for described answers
     (NULL otherwise). With ``answer_version`` a decoded match needs the record's version to
-    equal it; with ``describe_by_version`` so does a described match."""
+    equal it; with ``describe_by_version`` so does a described match. With ``coded_only``
+    just the decoded answers are returned, found by a single join."""
     coded = codebook.where(F.col("values_value").isNotNull()).select(
         F.col("surveyid").alias("_dk_survey"), F.col("version").alias("_dk_version"),
         F.col("label").alias("_dk_label"), F.col("values_value").alias("_dk_code"),
@@ -61,6 +60,10 @@ def decode(answers: DataFrame, codebook: DataFrame, decoded_columns: dict[str, C
                & (a["value"] == coded["_dk_code"]))
     if answer_version is not None:
         on_code = on_code & (a[answer_version] == coded["_dk_version"])
+    if coded_only:
+        return a.join(coded, on_code).select(
+            *[a[c] for c in a.columns], F.lit("decoded").alias("outcome"),
+            *[coded[f"_d_{name}"].alias(name) for name in decoded_columns])
     j = a.join(coded, on_code, "left").drop("_dk_survey", "_dk_version", "_dk_label", "_dk_code")
     on_name = ((j["surveyid"] == dims["_sk_survey"]) & (normalised_label(j["variable"]) == dims["_sk_norm"])
                & j["_d_hit"].isNull())
@@ -82,9 +85,8 @@ def decode(answers: DataFrame, codebook: DataFrame, decoded_columns: dict[str, C
     return out.drop(*drop)
 
 
-def latest_version_records(codebook: DataFrame) -> DataFrame:
-    """Codebook records of each survey's numerically newest version."""
-    versions = codebook.select("surveyid", "version").distinct().withColumn("_n", version_number("version"))
-    latest = versions.groupBy("surveyid").agg(F.max("_n").alias("_n"))
-    keep = versions.join(latest, ["surveyid", "_n"]).select("surveyid", "version")
+def latest_version_records(codebook: DataFrame, latest: DataFrame) -> DataFrame:
+    """Codebook records of each survey's version in ``latest`` (surveyid, version). A newest
+    version without any variable gives no records; older ones don't stand in for it."""
+    keep = latest.select("surveyid", "version")
     return codebook.join(keep, ["surveyid", "version"], "left_semi").select(*codebook.columns)

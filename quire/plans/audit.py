@@ -22,8 +22,9 @@ def build_change_audit(spark: SparkSession, folder: str, strict: bool = False,
     staged under ``output/changes`` and written as one text report per version pair under
     ``output/reports``."""
     output = (output or new_run_folder(spark, "change-audit")).rstrip("/")
-    changes = S.stage(A.change_records(_codebook(spark, folder), strict), f"{output}/changes")
-    S.write_audit_text(changes, f"{output}/reports")
+    codebook = _codebook(spark, folder)
+    changes = S.stage(A.change_records(codebook, strict), f"{output}/changes")
+    S.write_audit_text(changes, A.version_pairs(codebook), f"{output}/reports")
     return changes
 
 

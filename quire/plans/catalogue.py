@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import catalogue as CT
-from quire.operators.decode import latest_version_records
 from quire.functions.versions import is_definition_path, is_response_path, survey_from_path
 from quire.plans.definitions import Definitions
 from quire.plans.responses import Responses
@@ -26,7 +25,7 @@ def build_latest_catalogue(spark: SparkSession, folder: str, output: str | None
     one Avro catalogue per survey under ``output`` (an existing survey catalogue is never
     overwritten); returns the catalogue read back."""
     output = (output or new_run_folder(spark, "latest-catalogue")).rstrip("/")
-    S.write_catalogue(CT.latest_catalogue(latest_version_records(_defs(spark, folder).codebook)), output)
+    S.write_catalogue(CT.latest_catalogue(_defs(spark, folder).latest_codebook), output)
     return S.read_catalogue(spark, output)
 
 

@@ -73,6 +73,11 @@ class Definitions:
     def codebook(self) -> DataFrame:
         return C.codebook(self.records)
 
+    @cached_property
+    def latest_codebook(self) -> DataFrame:
+        """Codebook records of each survey's newest definition."""
+        return latest_version_records(self.codebook, Q.latest_versions(self.chosen))
+
     @cached_property
     def unnamed_records(self) -> DataFrame:
         """Codebook records of every chosen definition, named or not (surveyname NULL when
@@ -134,7 +139,7 @@ def latest_versions(spark: SparkSession, folder: str) -> DataFrame:
 def latest_codebook(spark: SparkSession, folder: str) -> DataFrame:
     """The 29-column codebook records of each survey's numerically newest version, the
     codebook that answers are decoded against."""
-    return latest_version_records(_defs(spark, folder).codebook)
+    return _defs(spark, folder).latest_codebook
 
 
 def version_from_path(spark: SparkSession, folder: str) -> DataFrame:

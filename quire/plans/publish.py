@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import audit as A
 from quire.operators import catalogue as CT
-from quire.operators.decode import latest_version_records
 from quire.plans.definitions import Definitions
 from quire.plans.responses import Responses
 from quire.session import new_run_folder
@@ -35,7 +34,8 @@ def write_fact_avro(spark: SparkSession, folder: str, output: str | None = None)
 def write_audit_text(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The change audit as one text report per version pair, read back line by line."""
     output = output or new_run_folder(spark, "audit-text")
-    S.write_audit_text(A.change_records(Definitions(Tables(spark, folder)).codebook), output)
+    codebook = Definitions(Tables(spark, folder)).codebook
+    S.write_audit_text(A.change_records(codebook), A.version_pairs(codebook), output)
     return S.read_audit_text(spark, output)
 
 
@@ -47,7 +47,7 @@ def write_codebook_delimited(spark: SparkSession, folder: str, output: str | Non
 
 
 def _catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    return CT.latest_catalogue(latest_version_records(Definitions(Tables(spark, folder)).codebook))
+    return CT.latest_catalogue(Definitions(Tables(spark, folder)).latest_codebook)
 
 
 def write_table(spark: SparkSession, folder: str, name: str | None = None, location: str | None = None,

@@ -61,7 +61,7 @@ class Responses:
 
     @cached_property
     def latest_codebook(self) -> DataFrame:
-        return DE.latest_version_records(self.definitions.codebook)
+        return self.definitions.latest_codebook
 
     def decode_answers(self, policy: str = "latest") -> DataFrame:
         """Answers decoded against each survey's latest codebook (``policy='latest'``) or
@@ -121,13 +121,14 @@ def response_fact(respondents: DataFrame, latest_codebook: DataFrame, names: Dat
     return out.select(*FACT_COLUMNS)
 
 
-def decoded_answers(melted: DataFrame, latest_codebook: DataFrame) -> DataFrame:
+def decoded_answers(melted: DataFrame, latest_codebook: DataFrame, coded_only: bool = False) -> DataFrame:
     """Melted answers decoded against each survey's latest codebook, one row per answer
-    and match, equal rows once (the ``decode_answers`` report)."""
+    and match, equal rows once (the ``decode_answers`` report); with ``coded_only`` those
+    that match an option."""
     cols = {"label": F.col("label"), "qlabel": F.col("qlabel"), "qtitle": F.col("qtitle")}
     coded = {**cols, "values_title": F.col("values_title"), "values_value": F.col("values_value")}
     answers = melted.select(*ANSWER_COLUMNS).distinct()
-    out = DE.decode(answers, latest_codebook, coded, cols, "r_version", describe_by_version=False)
+    out = DE.decode(answers, latest_codebook, coded, cols, "r_version", describe_by_version=False, coded_only=coded_only)
     return _with_display_value(out)
 
 
@@ -214,7 +215,8 @@ def decode_answers_respondent_version(spark: SparkSession, folder: str) -> DataF
 
 def option_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Respondents and answers per option of each question, in words."""
-    return option_counts(_resp(spark, folder).decode_answers("latest"))
+    resp = _resp(spark, folder)
+    return option_counts(decoded_answers(resp.melted, resp.latest_codebook, coded_only=True))
 
 
 def decode_coverage(spark: SparkSession, folder: str) -> DataFrame:

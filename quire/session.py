@@ -22,11 +22,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "quire", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app_name: str = "quire", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
     """A session with the settings above; cluster deployments pass their own master."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
@@ -37,12 +38,14 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system every executor sees. Only when the
-    session has none (a local run or a test) is a fresh local folder created and set.
+    session has none and runs on this machine alone (a local run or a test) is a fresh local folder created and set.
     """
     sc = spark.sparkContext
     current = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="quire-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir().rstrip("/")

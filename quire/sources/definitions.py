@@ -7,13 +7,12 @@ iterations of their loop. Every rule after that (exclusion, positions, codes, lo
 flattening, cleaning) is a DataFrame expression in ``quire.operators``.
 
 Each document is parsed inside one task; documents are independent, so the stage scales
-with the number of executors. A document with a DOCTYPE is rejected before parsing, so
-no entity is ever expanded.
+with the number of executors. Parsing stops at a DOCTYPE, before any entity is expanded, and
+whatever goes wrong with one document rejects that document only.
 """
 
 from __future__ import annotations
 
-import re
 import sys
 import xml.etree.ElementTree as ET
 
@@ -34,8 +33,6 @@ QUESTION_ATTRIBUTES = {"label": "label", "cond": "cond", "rowCond": "rowCond", "
                        "choiceCond": "choiceCond", "where": "where", "grouping": "grouping"}
 ITEM_ATTRIBUTES = ("label", "alt", "value", "cond", "where", "open", "looprows")
 
-_DOCTYPE = re.compile(r"<!DOCTYPE", re.IGNORECASE)
-
 ITEM_TYPE = T.StructType(
     [T.StructField("axis", T.StringType()), T.StructField("item_index", T.IntegerType())]
     + [T.StructField(a, T.StringType()) for a in ITEM_ATTRIBUTES]
@@ -102,27 +99,36 @@ def _question_row(q, q_index: int, loop) -> dict:
     return row
 
 
+def _questions(root) -> list[dict]:
+    """Question rows in document order; a stack instead of recursion, so nesting may be deep."""
+    questions: list[dict] = []
+    waiting = [(root, root if root.tag == "loop" else None)]
+    while waiting:
+        element, loop = waiting.pop()
+        if element is not root and element.tag in QUESTION_TAGS:
+            questions.append(_question_row(element, len(questions), loop))
+        waiting += [(child, child if child.tag == "loop" else loop) for child in reversed(element) if isinstance(child.tag, str)]
+    return questions
+
+
+class _Builder(ET.TreeBuilder):
+    """Builds the element tree, but refuses a DOCTYPE."""
+
+    def doctype(self, name, pubid, system):
+        raise ValueError("document has a DOCTYPE")
+
+
 def parse_document(xml: str | None) -> dict:
     """Parse one definition document into status, root attributes and question rows."""
     if xml is None:
         return {"status": "malformed", "reason": "empty document"}
-    if _DOCTYPE.search(xml):
-        return {"status": "malformed", "reason": "document has a DOCTYPE"}
     try:
-        root = ET.fromstring(xml)
+        root = ET.fromstring(xml, ET.XMLParser(target=_Builder()))
+        questions = _questions(root)
     except ET.ParseError as error:
         return {"status": "malformed", "reason": f"not well-formed: {error}"}
-    questions = []
-
-    def walk(element, loop):
-        for child in element:
-            if not isinstance(child.tag, str):
-                continue
-            if child.tag in QUESTION_TAGS:
-                questions.append(_question_row(child, len(questions), loop))
-            walk(child, child if child.tag == "loop" else loop)
-
-    walk(root, root if root.tag == "loop" else None)
+    except Exception as error:  # one bad document never stops the others
+        return {"status": "malformed", "reason": str(error) or type(error).__name__}
     return {"status": "ok", "reason": None, "root_tag": root.tag, "version_attr": root.get("version"),
             "remerged": root.get("remerged"), "questions": questions}
 

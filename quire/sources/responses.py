@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from quire.functions.versions import is_response_path, survey_from_path
 from quire.schemas import NON_ANSWER_KEYS, RESPONSE_BASE_COLUMNS
+from quire.session import new_run_folder
+from quire.sources.sinks import stage
 
 # White space trimmed from the ends of a line (the characters of the regular expression
 # class \s).
@@ -47,7 +49,8 @@ def _record_objects(record_text) -> Column:
     array invalid or moves the sentinel."""
     record_text = F.col(record_text) if isinstance(record_text, str) else record_text
     quoted = F.regexp_replace(record_text, _BARE_NUMBER, '$1"$2"')
-    return F.from_json(F.concat(F.lit("["), quoted, F.lit("," + _SENTINEL + "]")), "array<map<string,string>>")
+    return F.from_json(F.concat(F.lit("["), quoted, F.lit("," + _SENTINEL + "]")), "array<map<string,string>>",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def _one_object(objects) -> Column:
@@ -104,7 +107,11 @@ def respondent_records(texts: DataFrame) -> DataFrame:
 def bad_lines(classified: DataFrame) -> DataFrame:
     """Lines that are neither skipped nor one JSON object, with the bad-line count of
     their file. The count is an aggregate joined back by path, so a file with very many
-    bad lines is counted with partial aggregation instead of in one task."""
-    bad = classified.where(F.col("kind") == "bad").select("path", "line_no", "surveyid", "line")
+    bad lines is counted with partial aggregation instead of in one task. The lines are picked
+    by a generator, because a filter would be pushed below the parse and repeat it, and the few
+    found are staged, so that the raw lines are read and parsed once."""
+    found = F.when(F.col("kind") == "bad", F.struct("path", "line_no", "surveyid", "line"))
+    bad = classified.select(F.explode(F.filter(F.array(found), lambda b: b.isNotNull())).alias("bad")).select("bad.*")
+    bad = stage(bad, new_run_folder(classified.sparkSession, "bad-lines"))
     per_file = bad.groupBy("path").agg(F.count("*").alias("n_bad_in_file"))
     return bad.join(per_file, "path").select("path", "line_no", "surveyid", "line", "n_bad_in_file")

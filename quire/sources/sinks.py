@@ -69,10 +69,13 @@ def audit_lines(changes: DataFrame) -> DataFrame:
     return changes.select("surveyid", "old_version", "new_version", line.alias("line")).distinct()
 
 
-def write_audit_text(changes: DataFrame, path: str) -> None:
-    """One plain-text report per survey version pair: all lines of a pair are brought to
-    one task, so each pair folder holds exactly one file."""
-    lines = audit_lines(changes).withColumnRenamed("surveyid", "p_survey")
+def write_audit_text(changes: DataFrame, pairs: DataFrame, path: str) -> None:
+    """One plain-text report per survey version pair of ``pairs``: all lines of a pair are
+    brought to one task, so each pair folder holds exactly one file. The report of a pair
+    without changes is one empty line."""
+    keys = ["surveyid", "old_version", "new_version"]
+    lines = (pairs.select(*keys).distinct().join(audit_lines(changes), keys, "left")
+             .select(F.col("surveyid").alias("p_survey"), *keys[1:], F.coalesce("line", F.lit("")).alias("line")))
     (lines.repartition("p_survey", "old_version", "new_version")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("p_survey", "old_version", "new_version").text(path))
@@ -80,7 +83,7 @@ def write_audit_text(changes: DataFrame, path: str) -> None:
 
 def read_audit_text(spark: SparkSession, path: str) -> DataFrame:
     schema = "value string, p_survey string, old_version int, new_version int"
-    return spark.read.schema(schema).text(path).select(
+    return spark.read.schema(schema).text(path).where("value != ''").select(
         F.col("p_survey").alias("surveyid"), "old_version", "new_version", F.col("value").alias("line"))
 
 
@@ -100,7 +103,8 @@ def write_codebook_delimited(records: DataFrame, path: str) -> None:
     """Pipe-delimited export with a header line; fields holding ``|``, quotes or line
     breaks are quoted."""
     (delimited_rows(records).write.mode("overwrite").option("header", "true").option("sep", "|")
-     .option("quote", '"').option("escape", '"').csv(path))
+     .option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def read_codebook_delimited(spark: SparkSession, path: str) -> DataFrame:

@@ -10,11 +10,10 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from golden import T0
 from quire.schemas import RESPONSE_LINES_SCHEMA, SURVEY_DOCS_SCHEMA
 from quire.session import RECOMMENDED_CONF
 
-T0 = dt.datetime(2024, 1, 5, 9, 30)
-
 
 @pytest.fixture(scope="session")
 def spark():

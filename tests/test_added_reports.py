@@ -7,7 +7,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter, defaultdict
 
-from conftest import T0
+from golden import T0
 from golden import DEFINITION_V2, DOC_PATH, definition_v10
 
 from quire.plans import audit, definitions, incremental, reports, responses

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import T0
+from golden import T0
 from golden import DEFINITION_V2, DOC_PATH, definition_v10
 
 from quire.operators import audit as A

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import T0
+from golden import T0
 from golden import CODEBOOK_V2, DEFINITION_V2, DOC_PATH, NAME, SURVEY
 
 from quire.plans import catalogue, definitions
