@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from quire.llm.arrowtext import LOWER, WORD, Spans, Texts, blocks, windows
 
-SEED_WORDS, SEED_WINDOW = 5, 16
-#: Words between two matches of a chain, and words aligned beyond its ends.
-MOST_GAP, MARGIN = 64, 64
+SEED_WORDS, SEED_WINDOW = 5, 12
+#: Words between two matches of a chain, words aligned beyond its ends, and added or dropped at once there.
+MOST_GAP, MARGIN, MOST_SHIFT = 64, 64, 4
 GAP_COST = 0.05
-LEAST_WORDS, LEAST_ALIKE = 50, 0.8
+LEAST_SEEDS, LEAST_WORDS, LEAST_ALIKE = 2, 50, 0.8
 ANY_WORD = r"[^\x20\x09-\x0D]"
 
 
@@ -167,7 +167,7 @@ def _chains(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
         own = runs[a:b]
         for links in chain(own) if b - a > 1 else [[0]]:
             found = own[links]
-            if found[:, 3].sum() > 1:
+            if found[:, 3].sum() >= LEAST_SEEDS:
                 out.append((row[begins[a]], source[begins[a]], found[:, 0].tolist(), (found[:, 1] - found[:, 0]).tolist(), found[:, 2].tolist()))
     if out:
         kinds = (pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int32()))
@@ -181,8 +181,14 @@ def align(own: np.ndarray, other: np.ndarray, at: list[int], shift: list[int], s
     """Passages (first word, words, first word there, words there, equal words) along a chain.
 
     Each run of the chain is followed on its own shift; between two runs the shift changes where
-    most words agree. Positions are those in ``own`` and ``other``.
+    most words agree. Beyond the chain's ends small changes of the shift are tried, as a few more
+    words may follow an added or dropped one. Positions are those in ``own`` and ``other``.
     """
+    n, more = len(own), len(other) - len(own)
+    ahead = _go_on(own[::-1], other[::-1], n - at[0], more - shift[0])[::-1]
+    runs = [(n - x - k, more - by, k) for x, by, k in ahead]
+    runs += [*zip(at, shift, size, strict=True), *_go_on(own, other, at[-1] + size[-1], shift[-1])]
+    at, shift, size = (list(r) for r in zip(*runs, strict=True))
     begin = max(0, -shift[0])
     x, y = [], []
     for k, by in enumerate(shift):
@@ -220,6 +226,24 @@ def align(own: np.ndarray, other: np.ndarray, at: list[int], shift: list[int], s
     return sorted(found)
 
 
+def _go_on(own: np.ndarray, other: np.ndarray, end: int, shift: int) -> list[tuple[int, int, int]]:
+    """Further runs (first word, shift, words) after ``end``, each on a shift that makes more words equal."""
+    out = []
+    while True:
+        x = np.arange(end, min(len(own), end + MARGIN))
+        now, best = _equal(own, other, x, shift), (SEED_WORDS - 1, 0, 0)
+        for by in range(-MOST_SHIFT, MOST_SHIFT + 1) if len(x) else ():
+            gain = np.cumsum((_equal(own, other, x, shift + by) - now)[::-1])[::-1]
+            best = max(best, (int(gain.max()), int(np.argmax(gain)), by))
+        _, first, by = best
+        if not by:
+            return out
+        shift += by
+        same = np.flatnonzero(_equal(own, other, x[first:], shift))
+        out.append((end + first + int(same[0]), shift, int(same[-1] - same[0]) + 1))
+        end = out[-1][0] + out[-1][2]
+
+
 def _equal(own: np.ndarray, other: np.ndarray, x: np.ndarray, by: int) -> np.ndarray:
     y = x + by
     inside = (y >= 0) & (y < len(other)) & (x < len(own))
