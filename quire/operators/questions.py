@@ -2,8 +2,8 @@
 
 A survey version may arrive more than once (re-deliveries, re-exports); the copy that
 arrived first (then the smallest receipt id) is the one used. The choice is a window over
-the parsed documents, before questions are exploded, so the shuffle moves one small row
-per document.
+the parsed documents, before questions are exploded. Each task drops later copies before the
+shuffle, which moves the remaining documents with all their questions.
 """
 
 from __future__ import annotations
