@@ -56,15 +56,19 @@ def expand_loops(kept: DataFrame) -> DataFrame:
     """Kept questions with one row per loop iteration for looped questions: the iteration
     label replaces ``[loopvar: label]`` in the label, loop variables are filled into the
     title and row texts, and rows listing ``looprows`` stay only in those iterations.
-    Questions outside loops pass through with a NULL ``iteration``."""
+    Questions outside loops pass through with a NULL ``iteration``. ``asked_at`` orders a
+    version's questions as they are asked: a loop's questions follow each other within an
+    iteration, and the iterations take the loop's place in the document."""
     plain = (kept.where(~F.col("in_loop"))
              .withColumn("iteration", F.lit(None).cast("string"))
-             .withColumn("loop_vars", F.lit(None).cast("map<string,string>")))
+             .withColumn("loop_vars", F.lit(None).cast("map<string,string>"))
+             .withColumn("asked_at", F.array("q_index", F.lit(0), F.lit(0))))
     looped = (kept.where(F.col("in_loop"))
-              .withColumn("it", F.explode("iterations"))
+              .select("*", F.posexplode("iterations").alias("nth", "it"))
+              .withColumn("asked_at", F.array("loop_start", "nth", "q_index"))
               .withColumn("iteration", F.col("it.label"))
               .withColumn("loop_vars", F.transform_values("it.vars", lambda k, v: collapse_whitespace(v)))
-              .drop("it"))
+              .drop("nth", "it"))
     looped = looped.withColumn(
         "rows", F.filter("rows", lambda r: r["looprows"].isNull()
                          | F.array_contains(F.split(r["looprows"], ","), F.col("iteration"))))
@@ -142,7 +146,7 @@ def _record(shape: Column, vr: Column, vc: Column, op: Column, typ: Column, open
         collapse_and_trim(row_item_where).alias("rowwhere"), null_if_empty(col_item_where).alias("colwhere"),
         null_if_empty(F.col("qgroupby")).alias("qgroupby"), null_if_empty(open_col).alias("open"),
         null_if_empty(value).alias("value"), null_if_empty(op["label"]).alias("values_label"),
-        shape.alias("shape"), F.col("in_loop"), F.col("doc_id"), op["code"].alias("raw_code"),
+        shape.alias("shape"), F.col("in_loop"), F.col("doc_id"), F.col("asked_at"), op["code"].alias("raw_code"),
         F.coalesce(vr["alt"], F.when(op["axis"] == "row", op["alt"])).alias("alt_row"),
         F.coalesce(vc["alt"], F.when(op["axis"].isin("col", "choice"), op["alt"])).alias("alt_col"),
     ]
@@ -150,7 +154,7 @@ def _record(shape: Column, vr: Column, vc: Column, op: Column, typ: Column, open
 
 def codebook_records(expanded: DataFrame) -> DataFrame:
     """All codebook records of expanded questions (``expand_loops`` output with a
-    ``surveyname`` column), plus the internal ``shape``, ``in_loop``, ``doc_id`` and the raw
+    ``surveyname`` column), plus the internal ``shape``, ``in_loop``, ``doc_id``, ``asked_at`` and the raw
     ``alt_row`` / ``alt_col`` attributes of the record's row and column items."""
     q = expanded.withColumn("shape", _shape())
     var_rows, var_cols, options = _pick(

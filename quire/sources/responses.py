@@ -28,17 +28,22 @@ _BARE_NUMBER = r'\G((?:[^"0-9-]++|' + _JSON_STRING + r")*+)(" + _JSON_NUMBER + r
 _SENTINEL = '{"\\u0000":""}'
 
 
+def _line_id(df: DataFrame) -> list[str]:
+    return [c for c in df.columns if c == "line_id"]
+
+
 def line_texts(response_lines: DataFrame) -> DataFrame:
     """Every line of a file directly in a survey's ``data`` folder, with ``surveyid`` and
     ``record_text``: the trimmed line without one leading, else one trailing, comma; NULL
-    for lines that are skipped (array brackets and blank lines)."""
+    for lines that are skipped (array brackets and blank lines). ``line_id`` is kept where the
+    lines have one."""
     lines = response_lines.where(is_response_path("path"))
     trimmed = F.btrim(F.col("line"), F.lit(WHITESPACE))
     skipped = trimmed.isin("[", "]", "")
     record = (F.when(trimmed.startswith(","), trimmed.substr(F.lit(2), F.length(trimmed)))
               .when(trimmed.endswith(","), trimmed.substr(F.lit(1), F.length(trimmed) - 1))
               .otherwise(trimmed))
-    return lines.select("path", "line_no", "line", "arrived_at", survey_from_path("path").alias("surveyid"),
+    return lines.select(*_line_id(lines), "path", "line_no", "line", "arrived_at", survey_from_path("path").alias("surveyid"),
                         F.when(~skipped, record).alias("record_text"))
 
 
@@ -94,13 +99,13 @@ def respondent_records(texts: DataFrame) -> DataFrame:
     on the parse would be pushed below the projection and parse every line twice, and a
     parse inside the generator expression is evaluated once per reference."""
     parsed = with_fields(texts.where(F.col("record_text").isNotNull())
-                         .select("surveyid", "path", "line_no", "record_text", "arrived_at"))
-    good = parsed.select("surveyid", "path", "line_no", "record_text", "arrived_at",
+                         .select(*_line_id(texts), "surveyid", "path", "line_no", "record_text", "arrived_at"))
+    good = parsed.select(*_line_id(parsed), "surveyid", "path", "line_no", "record_text", "arrived_at",
                          F.explode(F.filter(F.array("fields"), lambda m: m.isNotNull())).alias("fields"))
     base = [F.try_element_at("fields", F.lit(k)).alias(k) for k in RESPONSE_BASE_COLUMNS]
     excluded = F.array(*[F.lit(k) for k in NON_ANSWER_KEYS])
     answers = F.map_filter("fields", lambda k, v: ~F.array_contains(excluded, k))
-    return good.select("surveyid", "path", "line_no", *base, answers.alias("answers"),
+    return good.select(*_line_id(good), "surveyid", "path", "line_no", *base, answers.alias("answers"),
                        "record_text", "arrived_at")
 
 
