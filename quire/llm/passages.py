@@ -2,8 +2,8 @@
 
 Some of each document's runs of five words are seeds. Each seed links the documents that have it
 to the first of them, so a passage in a thousand documents gives a thousand links, not a million
-pairs. The matches of two documents are chained: a Fenwick tree finds, for each match, the best
-chain that ends before it in both texts, with a cost for the words skipped. Chains are then
+pairs. The matches of two documents are chained: each match follows the best chain that ends
+shortly before it in both texts, with a cost for the words skipped. Chains are then
 aligned word by word, also beyond their ends, and the stretches that agree are the passages.
 
 Defined cases: null and empty texts have no passages; a repeat within one document is none;
@@ -13,6 +13,7 @@ the first in hash order has it as its own, and the others point to it.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -78,52 +79,31 @@ def _scan_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 # --- Chaining -------------------------------------------------------------------------
 
 
-class Fenwick:
-    """Prefix maxima of (score, index) over places 0 to n - 1."""
-
-    def __init__(self, n: int):
-        self.best: list[tuple[float, int]] = [(-np.inf, -1)] * (n + 1)
-
-    def put(self, place: int, score: tuple[float, int]) -> None:
-        place += 1
-        while place < len(self.best):
-            if score > self.best[place]:
-                self.best[place] = score
-            place += place & -place
-
-    def before(self, place: int) -> tuple[float, int]:
-        out = (-np.inf, -1)
-        while place > 0:
-            out = max(out, self.best[place])
-            place -= place & -place
-        return out
-
-
 def chain(runs: np.ndarray) -> list[list[int]]:
     """Chains of runs (first word here, there, length, seeds), ordered by first word, best first.
 
-    A run may follow one that ends before it in both texts. The cost of the words skipped is a
-    difference of sums of positions, so the best predecessor is a prefix maximum.
+    A run may follow one that ends at most ``MOST_GAP`` words before it in both texts. Only runs
+    within that reach are compared, so a better one farther back never hides them; they are few,
+    as a place has few matches in one other document.
     """
     n = len(runs)
     x, y, size, seeds = (runs[:, k].tolist() for k in range(4))
-    ends = sorted({y[i] + size[i] for i in range(n)})
-    place = {v: k for k, v in enumerate(ends)}
-    tree, score, before = Fenwick(len(ends)), [0.0] * n, [-1] * n
-    waiting = sorted(range(n), key=lambda i: x[i] + size[i])
-    ready = 0
-    ends_at = np.array(ends)
-    upto = np.searchsorted(ends_at, runs[:, 1], side="right").tolist()
+    score, before = [0.0] * n, [-1] * n
+    waiting = deque(sorted(range(n), key=lambda i: x[i] + size[i]))
+    near: deque[int] = deque()
     for i in range(n):
-        while ready < n and x[waiting[ready]] + size[waiting[ready]] <= x[i]:
-            j = waiting[ready]
-            tree.put(place[y[j] + size[j]], (score[j] + GAP_COST * (x[j] + size[j] + y[j] + size[j]), j))
-            ready += 1
-        best, j = tree.before(upto[i])
-        gain = best - GAP_COST * (x[i] + y[i])
-        score[i] = seeds[i]
-        if gain > 0 and x[i] - x[j] - size[j] <= MOST_GAP and y[i] - y[j] - size[j] <= MOST_GAP:
-            score[i], before[i] = score[i] + gain, j
+        while waiting and x[waiting[0]] + size[waiting[0]] <= x[i]:
+            near.append(waiting.popleft())
+        while near and x[near[0]] + size[near[0]] < x[i] - MOST_GAP:
+            near.popleft()
+        gain = 0.0
+        for j in near:
+            skipped = y[i] - y[j] - size[j]
+            if 0 <= skipped <= MOST_GAP:
+                more = score[j] - GAP_COST * (x[i] - x[j] - size[j] + skipped)
+                if more > gain:
+                    gain, before[i] = more, j
+        score[i] = seeds[i] + gain
     used, out = [False] * n, []
     for i in sorted(range(n), key=lambda i: (-score[i], i)):
         own = []

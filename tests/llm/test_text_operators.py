@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from quire.llm import fingerprints, quality_rules, simhash
+from quire.llm import fingerprints, passages, quality_rules, simhash
 from quire.llm.arrowtext import Texts
 from quire.llm.byte_bpe import Encoder
 from quire.llm.html_text import page_text
@@ -96,6 +96,12 @@ def test_fingerprints_follow_half_a_text_and_no_stranger():
     assert fingerprints.likeness(empty, empty) == 1 == fingerprints.likeness(own, same)
 
 
+def test_a_long_match_far_before_leaves_later_ones_chained():
+    later = [(300, 300, 5, 1), (310, 311, 5, 1)]
+    assert passages.chain(np.array(later)) == [[0, 1]]
+    assert passages.chain(np.array([(0, 0, 200, 30), *later])) == [[0], [1, 2]]
+
+
 def test_decision_list_finds_planted_rules():
     rng = np.random.default_rng(3)
     x = {k: rng.uniform(0, 1, 3000) for k in quality_rules.FEATURES}
