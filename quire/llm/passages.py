@@ -2,7 +2,8 @@
 
 Some of each document's runs of five words are seeds. Each seed links the documents that have it
 to the first of them, so a passage in a thousand documents gives a thousand links, not a million
-pairs. The matches of two documents are chained: each match follows the best chain that ends
+pairs. Where neighbouring seeds have different first documents, as frequent phrases do, stretches
+of them link the documents too, so that those with the whole passage meet. The matches of two documents are chained: each match follows the best chain that ends
 shortly before it in both texts, with a cost for the words skipped. Chains are then
 aligned word by word, also beyond their ends, and the stretches that agree are the passages.
 
@@ -22,13 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.arrowtext import LOWER, WORD, Spans, Texts, blocks, windows
+from quire.llm.arrowtext import LOWER, WORD, Spans, Texts, blocks, mix, windows
 
 SEED_WORDS, SEED_WINDOW = 5, 12
 #: Words between two matches of a chain, words aligned beyond its ends, and added or dropped at once there.
 MOST_GAP, MARGIN, MOST_SHIFT = 64, 64, 4
 GAP_COST = 0.05
 LEAST_SEEDS, LEAST_WORDS, LEAST_ALIKE = 2, 50, 0.8
+#: The seeds that all copies of a passage of ``LEAST_WORDS`` words choose span at least as many words.
+LEAST_SPAN = LEAST_WORDS - 2 * (SEED_WINDOW - 1)
 ANY_WORD = r"[^\x20\x09-\x0D]"
 
 
@@ -63,6 +66,64 @@ def _scan_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
+def join_seeds(row: np.ndarray, at: np.ndarray, source: np.ndarray, source_at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(index of the first seed, words, hash) of stretches of neighbouring seeds of a row.
+
+    Seeds are told by their first document and place, and ordered by row and place. From each one
+    a stretch goes on until it spans ``LEAST_SPAN`` words. It is left out where both its ends stand
+    in one document, as far apart: that one has the stretch, at most with edits, and is linked.
+    """
+    step = np.diff(at)
+    joined = (row[1:] == row[:-1]) & (step <= SEED_WINDOW)
+    own = mix(mix(source.astype(np.uint64)) + source_at.astype(np.uint64))
+    first, code = np.arange(len(at)), own
+    out = [(first[:0], at[:0], own[:0])]
+    for more in range(1, LEAST_SPAN):
+        on = first + more < len(at)
+        first, code = first[on], code[on]
+        on = joined[first + more - 1]
+        first, code = first[on], code[on]
+        if not len(first):
+            break
+        last = first + more
+        code = mix(code * np.uint64(3) + own[last] + step[last - 1].astype(np.uint64))
+        far = at[last] - at[first]
+        done = far + SEED_WORDS >= LEAST_SPAN
+        new = done & ((source[last] != source[first]) | (source_at[last] - source_at[first] != far))
+        out.append((first[new], far[new] + SEED_WORDS, code[new]))
+        first, code = first[~done], code[~done]
+    return tuple(np.concatenate(c) for c in zip(*out, strict=True))
+
+
+def _scan_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches of the seeds of each row, which arrive sorted; a row may span batches."""
+    held = np.zeros((4, 0), np.int64)
+    for batch in batches:
+        rows = np.concatenate((held, np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("row", "at", "source", "source_at")])), axis=1)
+        if not rows.shape[1]:
+            continue
+        others = np.flatnonzero(rows[0] != rows[0, -1])
+        edge = int(others[-1]) + 1 if len(others) else 0
+        yield from _stretches(rows[:, :edge])
+        held = rows[:, edge:]
+    yield from _stretches(held)
+
+
+def _stretches(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+    if not rows.shape[1]:
+        return
+    row, at, source, source_at = _without_repeats(rows)
+    first, size, code = join_seeds(row, at, source, source_at)
+    yield pa.RecordBatch.from_pydict({
+        "row": pa.array(row[first]), "seed": pa.array(code.view(np.int64)), "at": pa.array(at[first].astype(np.int32)), "size": pa.array(size.astype(np.int32)),
+    })
+
+
+def _without_repeats(rows: np.ndarray) -> np.ndarray:
+    """Sorted columns, each once."""
+    return rows[:, np.concatenate(([True], (rows[:, 1:] != rows[:, :-1]).any(axis=0)))]
+
+
 def _scan_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Two bytes of each word's hash: enough to compare words at a given place."""
     for batch in batches:
@@ -118,9 +179,9 @@ def chain(runs: np.ndarray) -> list[list[int]]:
 
 def _chain_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chains of the matches of each (row, source), which arrive sorted; a pair may span batches."""
-    held = np.zeros((4, 0), np.int64)
+    held = np.zeros((5, 0), np.int64)
     for batch in batches:
-        rows = np.concatenate((held, np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("row", "source", "at", "source_at")])), axis=1)
+        rows = np.concatenate((held, np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("row", "source", "at", "source_at", "size")])), axis=1)
         if not rows.shape[1]:
             continue
         others = np.flatnonzero((rows[:2] != rows[:2, -1:]).any(axis=0))
@@ -133,21 +194,21 @@ def _chain_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _chains(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
     if not rows.shape[1]:
         return
-    row, source, at, other = rows
+    row, source, at, other, words = _without_repeats(rows)
     new_pair = np.ones(len(at), bool)
     new_pair[1:] = (row[1:] != row[:-1]) | (source[1:] != source[:-1])
     new_run = new_pair.copy()
     new_run[1:] |= (at[1:] - at[:-1] != other[1:] - other[:-1]) | (at[1:] - at[:-1] > MOST_GAP)
     begins = np.flatnonzero(new_run)
     seeds = np.diff(np.append(begins, len(at)))
-    runs = np.stack((at[begins], other[begins], at[begins + seeds - 1] - at[begins] + SEED_WORDS, seeds), axis=1)
+    runs = np.stack((at[begins], other[begins], np.maximum.reduceat(at + words, begins) - at[begins], seeds), axis=1)
     pairs = np.flatnonzero(new_pair[begins])
     out: list[tuple] = []
     for a, b in zip(pairs.tolist(), np.append(pairs[1:], len(begins)).tolist(), strict=True):
         own = runs[a:b]
         for links in chain(own) if b - a > 1 else [[0]]:
             found = own[links]
-            if found[:, 3].sum() >= LEAST_SEEDS:
+            if found[:, 3].sum() >= LEAST_SEEDS or found[:, 2].max() >= LEAST_SPAN:
                 out.append((row[begins[a]], source[begins[a]], found[:, 0].tolist(), (found[:, 1] - found[:, 0]).tolist(), found[:, 2].tolist()))
     if out:
         kinds = (pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int32()))
@@ -246,6 +307,13 @@ def _align_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                              ["row", "doc_id", "start_word", "n_words", "source_doc_id", "source_start_word", "source_n_words", "alike"])
 
 
+def _with_first(seeds: DataFrame) -> DataFrame:
+    """The seeds that several rows have, with the first row and place of each."""
+    first = (seeds.groupBy("seed").agg(F.min(F.struct("row", "at")).alias("first"), F.max("row").alias("last"))
+             .where("first.row != last").select("seed", F.col("first.row").alias("source"), F.col("first.at").alias("source_at")))
+    return seeds.join(first, "seed")
+
+
 def find_passages(docs: DataFrame) -> DataFrame:
     """A row for each passage of a document that an earlier one (in hash order) has too.
 
@@ -254,9 +322,10 @@ def find_passages(docs: DataFrame) -> DataFrame:
     """
     named = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("row"))
     seeds = named.select("row", "text").mapInArrow(_scan_seeds, "row long, seed long, at int")
-    first = (seeds.groupBy("seed").agg(F.min(F.struct("row", "at")).alias("first"), F.max("row").alias("last"))
-             .where("first.row != last").select("seed", F.col("first.row").alias("source"), F.col("first.at").alias("source_at")))
-    matches = seeds.join(first, "seed").where("row != source").select("row", "source", "at", "source_at")
+    held = _with_first(seeds)
+    stretches = held.select("row", "at", "source", "source_at").repartition("row").sortWithinPartitions("row", "at").mapInArrow(_scan_stretches, "row long, seed long, at int, size int")
+    columns = ["row", "source", "at", "source_at", "size"]
+    matches = held.withColumn("size", F.lit(SEED_WORDS)).select(columns).unionByName(_with_first(stretches).select(columns)).where("row != source")
     chains = (matches.repartition("row", "source").sortWithinPartitions("row", "source", "at", "source_at")
               .mapInArrow(_chain_matches, "row long, source long, at array<int>, shift array<int>, size array<int>"))
     words = named.mapInArrow(_scan_words, "row long, doc_id long, words binary")

@@ -87,6 +87,23 @@ def test_fuzzy_passages_are_found_and_cut(spark):
     assert sum(f" {shared[5]} {shared[6]} {shared[7]} " in f" {t} " for t in left.values()) == 1
 
 
+def test_passages_meet_though_their_parts_stand_in_earlier_documents(spark):
+    texts = []
+    for _ in range(6):
+        words = _text(60).split(" ")
+        parts = [f"{_text(20)} {' '.join(p)} {_text(20)}" for p in (words[:30], words[30:])]
+        texts.append([*parts, *(f"{_text(20)} {' '.join(words)} {_text(20)}" for _ in range(2))])
+    # Of many possible ids, each takes the one that puts the parts first and the whole passages last.
+    named = spark.createDataFrame([(g, k, t) for g, group in enumerate(texts) for k, t in enumerate(group)], "g int, k int, text string")
+    ids = named.crossJoin(spark.range(60).withColumnRenamed("id", "n")).withColumn("doc_id", (F.col("g") * 4 + F.col("k")) * 60 + F.col("n"))
+    order = F.xxhash64("doc_id", "text")
+    chosen = ids.groupBy("g", "k", "text").agg(F.when(F.col("k") < 2, F.min_by("doc_id", order)).otherwise(F.max_by("doc_id", order)).alias("doc_id"))
+    table = spark.createDataFrame(chosen.collect(), chosen.schema)
+    group = {r.doc_id: (r.g, r.k) for r in table.collect()}
+    found = {(group[r.doc_id][0], frozenset((group[r.doc_id][1], group[r.source_doc_id][1]))) for r in passages.find_passages(table).where("n_words >= 58").collect()}
+    assert found == {(g, frozenset((2, 3))) for g in range(6)}
+
+
 def test_sources_are_cut_at_their_budget(docs, rows):
     found = mixing.mix_sources(docs, ["doc_id", "source"]).collect()
     assert len(found) == len(rows)
