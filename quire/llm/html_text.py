@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "iframe", "noembed", "noframes", "xmp"}
 HIDDEN = {"head", "script", "style", "title", "template", "noscript", "iframe", "noembed", "noframes", "datalist", "object", "audio", "video", "canvas", "svg", "math"}
+#: What may stand in a head; anything else ends it.
+IN_HEAD = {"html", "head", "base", "basefont", "bgsound", "link", "meta", "title", "style", "script", "noscript", "noframes", "template"}
 #: Blocks with an empty line around them, and blocks that only begin a line.
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "figure", "fieldset", "hr"}
 PLAIN = {"address", "article", "aside", "body", "caption", "center", "dd", "details", "dialog", "div", "dt", "figcaption", "footer", "form",
@@ -117,6 +119,8 @@ class Page:
         self.hidden = self.as_is = 0
 
     def start(self, tag: str, raw: str) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         inner, borders = ENDS.get(tag, (None, None))
         if inner:
             self._end_open(inner, borders)
@@ -157,9 +161,16 @@ class Page:
             self.start("br", "")
 
     def text(self, text: str) -> None:
+        if self.hidden and text.strip(" \t\n\f\r"):
+            self._end_head()
         if not self.hidden:
             self.flows[-1].text(html.unescape(text), self.as_is > 0)
 
+    def _end_head(self) -> None:
+        """Ends a head whose end tag was left out, unless one of its elements is still open."""
+        if self.stack and self.stack[-1].tag == "head":
+            self._pop()
+
     def close(self) -> str:
         while self.stack:
             self._pop()

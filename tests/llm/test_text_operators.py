@@ -126,3 +126,9 @@ def test_page_text_layout():
                                "Name       Value\nlong name  1\nb          22\n\nx  y\n\n5 < 6")
     assert page_text("<div>" * 20_000 + "deep") == "deep"
     assert page_text(None) == page_text("<!-- x") == page_text("<p") == ""
+
+
+def test_a_head_ends_at_the_first_thing_that_is_not_of_it():
+    assert page_text("<html><head><title>t</title><p>Hello") == "Hello"
+    assert page_text("<head><meta name=a>\n<title>t</title> Hello <b>you</b></head><body><p>more") == "Hello you\n\nmore"
+    assert page_text("<head><noscript><img src=a>no</noscript><template><p>no</template><style>p {}</style></head><p>yes") == "yes"
