@@ -3,7 +3,8 @@
 A page is read once. Open elements stand on a stack, with the end tags that HTML lets authors
 leave out; text goes to the flow of the block it is in. Blocks stand on lines of their own,
 paragraphs are set apart by an empty line, list items get bullets or numbers, and the cells of
-a table's rows line up. Hidden elements (by tag, ``hidden``, or inline style) give nothing.
+a table's rows line up. Formulas and the labels of drawings are text too. Hidden elements (by tag,
+``hidden``, or inline style) give nothing.
 
 Defined cases: a null or empty page has empty text; broken markup never fails, an unfinished
 tag at the end is dropped; nesting of any depth is read without recursion.
@@ -20,9 +21,13 @@ from pyspark.sql import DataFrame
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "iframe", "noembed", "noframes", "xmp"}
-HIDDEN = {"head", "script", "style", "title", "template", "noscript", "iframe", "noembed", "noframes", "datalist", "object", "audio", "video", "canvas", "svg", "math"}
+HIDDEN = {"head", "script", "style", "title", "template", "noscript", "iframe", "noembed", "noframes", "datalist", "object", "audio", "video", "canvas"}
 #: What may stand in a head; anything else ends it.
 IN_HEAD = {"html", "head", "base", "basefont", "bgsound", "link", "meta", "title", "style", "script", "noscript", "noframes", "template"}
+#: Formulas and drawings, their parts that are never shown where they stand, and those on lines of their own.
+DRAWN = {"svg", "math"}
+UNDRAWN = {"annotation", "annotation-xml", "defs", "metadata", "title", "desc", "symbol"}
+LABELS = {"text", "foreignobject"}
 #: Blocks with an empty line around them, and blocks that only begin a line.
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "figure", "fieldset", "hr"}
 PLAIN = {"address", "article", "aside", "body", "caption", "center", "dd", "details", "dialog", "div", "dt", "figcaption", "footer", "form",
@@ -116,7 +121,7 @@ class Page:
         self.root = Flow()
         self.stack: list[Element] = []
         self.flows = [self.root]
-        self.hidden = self.as_is = 0
+        self.hidden = self.as_is = self.drawn = 0
 
     def start(self, tag: str, raw: str) -> None:
         if tag not in IN_HEAD:
@@ -127,7 +132,10 @@ class Page:
         elif tag in SPACED or tag in PLAIN:
             self._end_open(*CLOSED_BY_BLOCK)
         own = {a.lower(): html.unescape(b or c or d or "") for a, b, c, d in _ATTRIBUTE.findall(raw)} if _INTEREST.search(raw) else {}
-        unseen = tag in HIDDEN or "hidden" in own or bool(_UNSEEN.search(own.get("style", ""))) or (tag == "dialog" and "open" not in own)
+        drawn = tag in DRAWN or (self.drawn > 0 and self._nearest(*DRAWN, "foreignobject").tag in DRAWN)
+        if drawn and raw.endswith("/") and tag not in VOID:
+            return
+        unseen = tag in HIDDEN or (drawn and tag in UNDRAWN) or "hidden" in own or bool(_UNSEEN.search(own.get("style", ""))) or (tag == "dialog" and "open" not in own)
         if tag in VOID:
             if not self.hidden and not unseen:
                 if tag == "br":
@@ -148,6 +156,9 @@ class Page:
         self.stack.append(Element(tag, unseen, flow, number, min(1000, max(1, _whole(own.get("colspan"), 1)))))
         self.hidden += unseen
         self.as_is += tag == "pre"
+        self.drawn += tag in DRAWN
+        if self.drawn and tag in LABELS and not self.hidden:
+            self.flows[-1].block(False)
 
     def end(self, tag: str) -> None:
         for i in range(len(self.stack) - 1, -1, -1):
@@ -196,6 +207,9 @@ class Page:
         done = self.stack.pop()
         self.hidden -= done.hidden
         self.as_is -= done.tag == "pre"
+        if self.drawn and done.tag in LABELS and not self.hidden:
+            self.flows[-1].block(False)
+        self.drawn -= done.tag in DRAWN
         if done.flow:
             self.flows.pop()
             self._lay_out(done, done.flow.close())
@@ -275,7 +289,7 @@ def page_text(page: str | None) -> str:
             out.end(word)
             continue
         out.start(word, page[name.end() : end])
-        if word in RAW:
+        if word in RAW and not (out.drawn and page[end - 1] == "/"):
             lower = lower if lower is not None else page.lower() if len(page.lower()) == len(page) else page
             close = lower.find(f"</{word}", at)
             close = len(page) if close < 0 else close

@@ -132,3 +132,10 @@ def test_a_head_ends_at_the_first_thing_that_is_not_of_it():
     assert page_text("<html><head><title>t</title><p>Hello") == "Hello"
     assert page_text("<head><meta name=a>\n<title>t</title> Hello <b>you</b></head><body><p>more") == "Hello you\n\nmore"
     assert page_text("<head><noscript><img src=a>no</noscript><template><p>no</template><style>p {}</style></head><p>yes") == "yes"
+
+
+def test_formulas_and_labels_of_drawings_are_text():
+    assert page_text("<p>if <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x = 2</annotation></math> then") == "if x=2 then"
+    drawing = "<svg><title>no</title><defs><text>no</text></defs><style/><path d='M0'/><text>one</text><text>two</text></svg>"
+    assert page_text(f"<div>a{drawing}b</div>") == "a\none\ntwo\nb"
+    assert page_text("<p>a <svg/>b <math/>c <svg><title/><desc/><a>d</a></svg>") == "a b c d"
