@@ -3,7 +3,7 @@
 A 16-byte window of a text is kept as an anchor when the smallest of its nine 8-byte inner
 substrings (by hash) is the first or the last. That depends on nothing outside the window,
 so a passage carries the same anchors wherever it stands, and shared anchors of two texts
-line up at one offset. The fingerprint holds the ``ANCHORS`` smallest anchor hashes of the
+keep their order, also where words were added or dropped between them. The fingerprint holds the ``ANCHORS`` smallest anchor hashes of the
 whole text with their byte positions.
 
 Defined cases: a null text counts as empty; an empty text has the empty fingerprint, which is
@@ -14,6 +14,7 @@ Equal texts have equal fingerprints.
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -68,7 +69,7 @@ def _first_of_each(own: np.ndarray) -> np.ndarray:
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Share (0 to 1) of anchors that two fingerprints have in common at one offset.
+    """Share (0 to 1) of anchors that two fingerprints have in common in the same order.
 
     Where a fingerprint is full, only hashes up to the lower of the two largest are compared,
     as the other text's larger ones may have been left out.
@@ -82,8 +83,12 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     if not len(i):
         return 0.0
     low = np.uint64(0xFFFFFFFF)
-    offsets = (a[i] & low).astype(np.int64) - (b[j] & low).astype(np.int64)
-    return 2.0 * int(np.unique(offsets, return_counts=True)[1].max()) / float(na + nb)
+    there = (b[j] & low)[np.argsort(a[i] & low)].tolist()
+    ends: list[int] = []  # the lowest last position of an increasing run of each length
+    for at in there:
+        k = bisect_left(ends, at)
+        ends[k : k + 1] = [at]
+    return 2.0 * len(ends) / float(na + nb)
 
 
 def as_text(own: np.ndarray) -> str:

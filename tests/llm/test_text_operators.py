@@ -96,6 +96,15 @@ def test_fingerprints_follow_half_a_text_and_no_stranger():
     assert fingerprints.likeness(empty, empty) == 1 == fingerprints.likeness(own, same)
 
 
+def test_fingerprints_of_texts_with_scattered_edits_are_alike():
+    draw = random.Random(8)
+    words = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(600)]
+    edited = [w + " new" if i % 60 == 30 else w for i, w in enumerate(words)]
+    own, near, turned = fingerprints.anchors([" ".join(w).encode() for w in (words, edited, words[300:] + words[:300])])
+    assert fingerprints.likeness(own, near) > 0.8
+    assert fingerprints.likeness(own, turned) < 0.8
+
+
 def test_a_long_match_far_before_leaves_later_ones_chained():
     later = [(300, 300, 5, 1), (310, 311, 5, 1)]
     assert passages.chain(np.array(later)) == [[0, 1]]
