@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from fractions import Fraction
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,6 @@ from quire.llm.staging import staged
 WORD = "[^\\x20\\x09-\\x0D]+"
 SPACES = "[\\x20\\x09-\\x0D]+"
 RANGE_BITS = 12
-MOST_SOURCES = 100_000
 
 
 def targets(sizes: Sequence[int], weights: Sequence[int], most_epochs: int = 3) -> list[Fraction]:
@@ -46,36 +46,68 @@ def targets(sizes: Sequence[int], weights: Sequence[int], most_epochs: int = 3)
     return out
 
 
+def _in_turn(sizes: DataFrame, weights: int) -> DataFrame:
+    """Sources with ``_turn``, the index of their weight: their place in code-point order, modulo the weights."""
+    order = [F.col("_source").isNull(), F.col("_source")]
+    dealt = staged(sizes.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "mixing-sources")
+    before, at = [F.lit(-1), F.lit(0)], 0
+    for part, n in sorted(map(tuple, dealt.groupBy("_part").count().collect())):  # one for each range
+        before += [F.lit(part), F.lit(at % weights)]
+        at += n
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1 + F.create_map(*before)[F.col("_part")]
+    return dealt.withColumn("_turn", (place % weights).cast("int")).drop("_part")
+
+
+def _planned(sources: DataFrame, weights: Sequence[int], most_epochs: int) -> DataFrame:
+    """Sources with their ``targets``, as whole copies (``epochs``) and words of one more (``rest``).
+
+    A round sums the sources that are capped at the share so far; the others then share what is
+    left, which can cap more of them. The sums of each weight are all that leaves the table.
+    """
+    size = F.col("source_size")
+    of_turn = lambda values, kind: F.array(*[F.lit(v).cast(kind) for v in values])[F.col("_turn")]
+    limits, shares = None, [Fraction(0)] * len(weights)
+    new = [0] * len(weights)  # sources of a smaller size are capped
+    while new != limits:
+        limits = new
+        capped = size < of_turn(limits, "long")
+        sums = sources.groupBy("_turn").agg(F.sum(size), F.sum(F.when(capped, size).otherwise(0)), F.sum(F.when(capped, 0).otherwise(1))).collect()
+        open_weight = sum(weights[turn] * n for turn, _, _, n in sums)
+        if not open_weight:
+            break
+        each = Fraction(sum(r[1] for r in sums) - most_epochs * sum(r[2] for r in sums), open_weight)
+        shares = [w * each for w in weights]
+        new = [ceil(t / most_epochs) for t in shares]
+    share = of_turn([int(t) for t in shares], "long")
+    return sources.select(
+        "_source", "source_size",
+        F.when(capped, (most_epochs * size).cast("double")).otherwise(of_turn(map(float, shares), "double")).alias("target"),
+        F.when(size == 0, 0).when(capped, most_epochs).otherwise(F.call_function("div", share, size)).cast("long").alias("epochs"),
+        F.when((size == 0) | capped, 0).otherwise(share % size).cast("long").alias("rest"),
+    )
+
+
 def mix_sources(docs: DataFrame, keep: list[str], weights: Sequence[int] = (5, 2, 1), most_epochs: int = 3) -> DataFrame:
     """The kept columns of every document with its share in the mix.
 
     Sources in code-point order (null last) weigh ``weights``, repeating. New columns: ``size``
     (words), ``source_size``, ``target`` (its source's), ``copies`` (times the whole document is
     taken), ``cut_words`` (words of one more, partial copy at the cut) and ``taken`` (words in all).
-
-    A mixture is planned source by source, so the totals of at most ``MOST_SOURCES`` sources are
-    handled on the driver; documents never are.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     own = docs.select(*keep, F.col("doc_id").alias("_id"), F.col("source").alias("_source"), size.alias("size"))
     keyed = own.withColumn("_key", F.xxhash64(F.lit(7), "_id", "_source", "size"))
     sized = staged(keyed.withColumn("_range", F.shiftrightunsigned("_key", 64 - RANGE_BITS)), "mixing")
     ranges = sized.groupBy("_source", "_range").agg(F.sum("size").alias("n"))
-    totals = [(r["_source"], r["n"]) for r in ranges.groupBy("_source").agg(F.sum("n").alias("n")).limit(MOST_SOURCES + 1).collect()]
-    if len(totals) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources; group them before mixing")
-    totals.sort(key=lambda t: (t[0] is None, (t[0] or "").encode()))
-    share = targets([n for _, n in totals], [weights[i % len(weights)] for i in range(len(totals))], most_epochs)
-    plan = [(s, n, float(t), int(t) // n if n else 0, int(t) % n if n else 0) for (s, n), t in zip(totals, share, strict=True)]
-    planned = docs.sparkSession.createDataFrame(plan, "_source string, source_size long, target double, epochs long, rest long")
+    planned = _planned(_in_turn(ranges.groupBy("_source").agg(F.sum("n").alias("source_size")), len(weights)), weights, most_epochs)
 
     before = Window.partitionBy("_source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = ranges.select("_source", "_range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
+    starts = starts.join(planned.withColumnRenamed("_source", "_planned"), F.col("_source").eqNullSafe(F.col("_planned"))).drop("_planned")
+    starts = starts.withColumnsRenamed({"_source": "_from", "_range": "_part"})
     within = Window.partitionBy("_source", "_range").orderBy("_key", "_id").rowsBetween(Window.unboundedPreceding, -1)
     summed = sized.withColumn("_within", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    same = summed["_source"].eqNullSafe(starts["_source"]) & (summed["_range"] == starts["_range"])
-    placed = summed.join(starts, same, "left").drop(starts["_source"], starts["_range"])
-    own = placed.join(F.broadcast(planned), placed["_source"].eqNullSafe(planned["_source"]), "left").drop(planned["_source"])
+    own = summed.join(starts, F.col("_source").eqNullSafe(F.col("_from")) & (F.col("_range") == F.col("_part")), "left")
     room = F.least(F.greatest(F.col("rest") - F.col("_before") - F.col("_within"), F.lit(0)), F.col("size"))
     whole = (room == F.col("size")) & (room > 0)
     return (own.withColumn("copies", F.when(F.col("size") > 0, F.col("epochs") + whole.cast("long")).otherwise(0))

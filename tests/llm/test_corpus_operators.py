@@ -124,6 +124,17 @@ def test_targets_share_what_capped_sources_leave():
     assert mixing.targets([], []) == [] and mixing.targets([0, 0], [5, 2]) == [0, 0]
 
 
+def test_any_number_of_sources_is_mixed(spark):
+    sizes = [(i * i) % 97 * 3 for i in range(50)]
+    few = spark.createDataFrame([(i, f"s{i:02}", "w " * n) for i, n in enumerate(sizes)], "doc_id long, source string, text string")
+    found = {r.doc_id: (r.target, r.taken) for r in mixing.mix_sources(few, ["doc_id"]).collect()}
+    wanted = mixing.targets(sizes, [(5, 2, 1)[i % 3] for i in range(50)])
+    assert found == {i: (float(t), int(t)) for i, t in enumerate(wanted)}
+    many = spark.range(100_001).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("source"), F.lit("a b c d e f g h").alias("text"))
+    n, target = mixing.mix_sources(many, ["doc_id"]).agg(F.count("*"), F.sum("target")).first()
+    assert n == 100_001 and target == pytest.approx(8 * n)
+
+
 def test_toxicity_chain_on_held_out_texts(spark):
     marked = [(i, _text(40) + (" Vileword!" if i % 4 == 0 else ""), int(i % 4 == 0), int(i % 8 != 0)) for i in range(400)]
     table = spark.createDataFrame(marked, "doc_id long, text string, toxic int, quality int")
