@@ -1,4 +1,4 @@
-"""Jobs over the ``documents``, ``labels`` and ``pages`` tables of a folder.
+"""Jobs over the tables ``documents``, ``labels``, ``pages``, ``conversations`` and ``embeddings`` of a folder.
 
 Each function takes (spark, folder), reads whole tables and returns a DataFrame. The operators
 they call have wider interfaces; see their modules.
@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.llm import fingerprints, html_text, language, mixing, packing, passages, quality_rules, simhash, token_counts, toxicity
+from quire.llm import (collocations, fingerprints, html_text, language, mixing, packing, passages, prefix_trie, quality_rules, simhash,
+                       token_counts, toxicity, vectors)
 
 #: In chain order: toxic text, and toxic text that is also of low quality.
 TOXICITY = {"toxic": "toxic = 1", "toxic_junk": "toxic = 1 AND quality = 0"}
@@ -75,3 +76,18 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with another, also with edits."""
     return passages.find_passages(_read(spark, folder, "documents")).drop("row")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together most beyond chance."""
+    return collocations.collocations(_read(spark, folder, "documents"))
+
+
+def shared_beginnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Trie of the beginnings that conversations share once each starts with the head of another."""
+    return prefix_trie.conversation_trie(_read(spark, folder, "conversations"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near-duplicates each embedding has under its label, and the group it is in."""
+    return vectors.link_vectors(_read(spark, folder, "embeddings"))
