@@ -37,15 +37,13 @@ def rejected_definitions(parsed: DataFrame) -> DataFrame:
 def question_rows(chosen: DataFrame) -> DataFrame:
     """One row per question element of the chosen definitions (excluded ones included),
     with its raw attributes, raw titles, the item array and loop iterations. ``loop_start`` is
-    the index of the first question inside the document's loop."""
+    the index of the first question inside the question's loop."""
     carried = [c for c in ("surveyname",) if c in chosen.columns]
-    looped = F.filter("questions", lambda q: q["in_loop"])
     q = chosen.select("doc_id", "surveyid", "version", "remerged", *carried,
-                      F.array_min(F.transform(looped, lambda q: q["q_index"])).alias("loop_start"),
                       F.explode("questions").alias("q"))
     return q.select(
         "doc_id", "surveyid", "version", "remerged", *carried,
-        F.col("q.q_index").alias("q_index"), "loop_start", F.col("q.type").alias("type"),
+        F.col("q.q_index").alias("q_index"), F.col("q.loop_start").alias("loop_start"), F.col("q.type").alias("type"),
         F.col("q.label").alias("qlabel"),
         F.col("q.title_raw").alias("qtitle_raw"), F.col("q.alt_raw").alias("qalttitle_raw"),
         F.col("q.cond").alias("qcond"), F.col("q.rowCond").alias("qrowcond"),

@@ -49,6 +49,7 @@ QUESTION_TYPE = T.StructType(
     + [T.StructField("title_raw", T.StringType()),
        T.StructField("alt_raw", T.StringType()),
        T.StructField("in_loop", T.BooleanType()),
+       T.StructField("loop_start", T.IntegerType()),
        T.StructField("items", T.ArrayType(ITEM_TYPE)),
        T.StructField("iterations", T.ArrayType(ITERATION_TYPE))])
 
@@ -71,8 +72,8 @@ def _text(element) -> str:
     return "".join(element.itertext())
 
 
-def _question_row(q, q_index: int, loop) -> dict:
-    row = {"q_index": q_index, "type": q.tag}
+def _question_row(q, q_index: int, loop, loop_start: int | None) -> dict:
+    row = {"q_index": q_index, "type": q.tag, "loop_start": loop_start}
     for attr, name in QUESTION_ATTRIBUTES.items():
         row[name] = q.get(attr)
     titles = [t for t in q.iter("title")]
@@ -102,11 +103,12 @@ def _question_row(q, q_index: int, loop) -> dict:
 def _questions(root) -> list[dict]:
     """Question rows in document order; a stack instead of recursion, so nesting may be deep."""
     questions: list[dict] = []
+    starts: dict = {None: None}  # index of the first question of each loop
     waiting = [(root, root if root.tag == "loop" else None)]
     while waiting:
         element, loop = waiting.pop()
         if element is not root and element.tag in QUESTION_TAGS:
-            questions.append(_question_row(element, len(questions), loop))
+            questions.append(_question_row(element, len(questions), loop, starts.setdefault(loop, len(questions))))
         waiting += [(child, child if child.tag == "loop" else loop) for child in reversed(element) if isinstance(child.tag, str)]
     return questions
 
