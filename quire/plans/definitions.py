@@ -35,8 +35,10 @@ class Definitions:
     Each step is a lazy DataFrame; a job that uses the codebook more than once should
     persist or write it (``quire.plans.jobs``) so documents are parsed once."""
 
-    def __init__(self, tables: Tables):
+    def __init__(self, tables: Tables, parsed: DataFrame | None = None):
         self.tables = tables
+        if parsed is not None:  # documents parsed before, which stand in for ``survey_docs``
+            self.parsed = parsed
 
     @cached_property
     def parsed(self) -> DataFrame:

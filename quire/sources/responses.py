@@ -21,9 +21,9 @@ WHITESPACE = " \t\n\r\f\u000b"
 # A JSON number outside string literals, matched from where the previous match ended so
 # that string contents are consumed whole and never searched. It is quoted before parsing
 # so that a bare number keeps the text it was written with (``12.50`` stays ``12.50``).
-_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
-_BARE_NUMBER = r'\G((?:[^"0-9-]++|' + _JSON_STRING + r")*+)(" + _JSON_NUMBER + r")"
+JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_BARE_NUMBER = r'\G((?:[^"0-9-]++|' + JSON_STRING + r")*+)(" + JSON_NUMBER + r")"
 # A one-key object that a record cannot plausibly contain (its key is the NUL character).
 _SENTINEL = '{"\\u0000":""}'
 

@@ -154,3 +154,12 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str, fm
 
 def append_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
+
+
+def read_xml_records(spark: SparkSession, path: str, row_tag: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """One row per ``row_tag`` element of XML files, with types inferred from all of them unless
+    ``schema`` gives them. Attributes start with ``_``. A damaged element keeps its text in
+    ``_corrupt_record`` and leaves the other columns NULL."""
+    reader = spark.read.format("xml").option("rowTag", row_tag).option("mode", "PERMISSIVE")
+    reader = reader.option("columnNameOfCorruptRecord", "_corrupt_record")
+    return (reader.schema(schema) if schema else reader).load(path)
