@@ -14,12 +14,14 @@ def current_records(records: DataFrame) -> DataFrame:
     """The newest record of each respondent (``surveyid``, ``uuid``), taken whole, and
     ``n_lines``, how many lines the respondent has. The latest arrival wins, then the largest
     ``line_id``. A record without a uuid can't be matched to another and stays as it is.
+    Current records of parts of the lines, which have ``n_lines`` already, fold into those of all.
 
     An aggregate rather than a window: each task keeps one record a respondent before the
     shuffle, so a respondent with very many lines does not land whole in one task."""
     respondent = F.nullif(F.col("uuid"), F.lit(""))
+    n_lines = F.col("n_lines") if "n_lines" in records.columns else F.lit(1).cast("long")
     newest = F.max_by(F.struct(*RECORD_COLUMNS), F.struct("arrived_at", "line_id"))
     return (records.groupBy("surveyid", respondent.alias("respondent"),
                             F.when(respondent.isNull(), F.col("line_id")).alias("lone_line"))
-            .agg(newest.alias("newest"), F.count("*").alias("n_lines"))
+            .agg(newest.alias("newest"), F.sum(n_lines).alias("n_lines"))
             .select("newest.*", "n_lines"))
