@@ -21,9 +21,10 @@ from quire.sources.sinks import stage
 from quire.functions.audit_text import change_message, option_message
 from quire.functions.markers import version_number
 from quire.functions.visibility import hidden, hidden_strict
-from quire.schemas import CHANGE_COLUMNS, CHANGE_TYPES
+from quire.schemas import CHANGE_TYPES
 
 PAIR = ["surveyid", "old_version", "new_version"]
+QUESTION = PAIR + ["qlabel"]
 OPEN_END_SUFFIX = "oe"
 
 
@@ -116,21 +117,15 @@ def _hidden_changes(j: DataFrame, hidden_change: str, reinstated_change: str, ti
     ]
 
 
-def change_records(codebook: DataFrame, strict: bool = False, pairs: DataFrame | None = None) -> DataFrame:
-    """Every change of every consecutive version pair of every survey, typed; with
-    ``pairs`` (``surveyid``, ``old_version``, ``new_version``) only those pairs.
+def _of_kept_questions(changes: list[DataFrame], gone: DataFrame | None) -> list[DataFrame]:
+    """Items added or deleted, but for those of questions that were added or deleted as a whole."""
+    return [] if gone is None else [_without(c, gone, QUESTION) for c in changes]
 
-    ``strict`` tightens three rules: only ``text`` variables ending in ``oe`` are left
-    out, the hiding condition needs ``cond`` to be ``0`` or to contain ``and 0`` (and uses
-    ``colcond`` for columns), and hidden or reinstated items must exist in both versions."""
-    scoped = audit_scope(codebook, strict).distinct()
-    pairs = version_pairs(codebook) if pairs is None else pairs.select(*PAIR)
-    old, new = _sides(scoped, pairs)
-    out: list[DataFrame] = []
 
-    # Questions.
-    qk = PAIR + ["qlabel"]
-    q = _joined(old, new, qk, {
+def _question_changes(old: DataFrame, new: DataFrame, strict: bool) -> tuple[list[DataFrame], DataFrame]:
+    """Changes of questions, and the questions that only one version has."""
+    out: list[DataFrame] = []
+    q = _joined(old, new, QUESTION, {
         "titles": _titles("qtitle"),
         "titles_e": F.collect_set(F.coalesce("qtitle", F.lit(""))),
         "types": F.collect_set("type"),
@@ -151,32 +146,35 @@ def change_records(codebook: DataFrame, strict: bool = False, pairs: DataFrame |
         d = both_q.withColumn("_d", _concat_details(details)).where(F.col("_d") != "")
         out.append(_rows(d, change, F.lit(None), F.col("_d")))
     out += _hidden_changes(q, "question_hidden", "question_reinstated", "titles", F.lit(None), strict)
-    gone = added_q.select(*qk).unionByName(deleted_q.select(*qk))
-
-    # Rows and columns.
-    for axis, title, change_prefix, label in (("row", "rowTitle", "row", "Row Title"),
-                                              ("col", "colTitle", "column", "Column Title")):
-        keys = qk + [axis]
-        where_col, cond_col = f"{axis}where", f"{axis}cond"
-        lenient_cond = "colwhere" if axis == "col" else cond_col
-        hid = _visibility(F.col(where_col), F.col(cond_col if strict else lenient_cond), strict)
-        j = _joined(old.where(F.col(axis).isNotNull()), new.where(F.col(axis).isNotNull()), keys, {
-            "titles": _titles(title),
-            "titles_e": F.collect_set(F.coalesce(title, F.lit(""))),
-            "hid": hid,
-        })
-        item = F.col(axis)
-        added = _exploded(j, f"{change_prefix}_added", ~F.col("o_exists"), F.col("n_titles"), item, lambda x: x["t"])
-        deleted = _exploded(j, f"{change_prefix}_deleted", ~F.col("n_exists"), F.col("o_titles"), item, lambda x: x["t"])
-        out += [_without(added, gone, qk), _without(deleted, gone, qk)]
-        out += _hidden_changes(j, f"{change_prefix}_hidden", f"{change_prefix}_reinstated", "titles", item, strict)
-        text_pairs = F.flatten(F.transform("o_titles_e", lambda ot: F.transform(
-            F.filter("n_titles_e", lambda nt: nt != ot), lambda nt: change_message(label, ot, nt))))
-        out.append(_exploded(j, f"{change_prefix}_text_changed", F.col("o_exists") & F.col("n_exists"),
-                             text_pairs, item, lambda x: x))
-
-    # Options.
-    keys = qk + ["values_label"]
+    return out, added_q.select(*QUESTION).unionByName(deleted_q.select(*QUESTION))
+
+
+def _axis_changes(old: DataFrame, new: DataFrame, strict: bool, gone: DataFrame | None, axis: str, title: str,
+                  change_prefix: str, label: str) -> list[DataFrame]:
+    """Changes of rows or columns."""
+    keys = QUESTION + [axis]
+    where_col, cond_col = f"{axis}where", f"{axis}cond"
+    lenient_cond = "colwhere" if axis == "col" else cond_col
+    hid = _visibility(F.col(where_col), F.col(cond_col if strict else lenient_cond), strict)
+    j = _joined(old.where(F.col(axis).isNotNull()), new.where(F.col(axis).isNotNull()), keys, {
+        "titles": _titles(title),
+        "titles_e": F.collect_set(F.coalesce(title, F.lit(""))),
+        "hid": hid,
+    })
+    item = F.col(axis)
+    added = _exploded(j, f"{change_prefix}_added", ~F.col("o_exists"), F.col("n_titles"), item, lambda x: x["t"])
+    deleted = _exploded(j, f"{change_prefix}_deleted", ~F.col("n_exists"), F.col("o_titles"), item, lambda x: x["t"])
+    out = _of_kept_questions([added, deleted], gone)
+    out += _hidden_changes(j, f"{change_prefix}_hidden", f"{change_prefix}_reinstated", "titles", item, strict)
+    text_pairs = F.flatten(F.transform("o_titles_e", lambda ot: F.transform(
+        F.filter("n_titles_e", lambda nt: nt != ot), lambda nt: change_message(label, ot, nt))))
+    out.append(_exploded(j, f"{change_prefix}_text_changed", F.col("o_exists") & F.col("n_exists"),
+                         text_pairs, item, lambda x: x))
+    return out
+
+
+def _option_changes(old: DataFrame, new: DataFrame, strict: bool, gone: DataFrame | None) -> list[DataFrame]:
+    keys = QUESTION + ["values_label"]
     own_cond = (F.when(F.col("row").isNotNull(), F.col("colcond")).when(F.col("col").isNotNull(), F.col("rowcond"))
                  .when(F.col("colcond").isNotNull() | F.col("colwhere").isNotNull(), F.col("colcond"))
                  .otherwise(F.col("rowcond")))
@@ -193,22 +191,41 @@ def change_records(codebook: DataFrame, strict: bool = False, pairs: DataFrame |
                       lambda x: option_message(F.lit(None), x["t"]))
     deleted = _exploded(j, "option_deleted", ~F.col("n_exists"), F.col("o_codes"), item,
                         lambda x: option_message(x["t"], F.lit(None)))
-    out += [_without(added, gone, qk), _without(deleted, gone, qk)]
+    out = _of_kept_questions([added, deleted], gone)
     recoded = F.flatten(F.transform("o_codes", lambda oc: F.transform(
         F.filter("n_codes", lambda nc: oc["t"].isNotNull() & nc["t"].isNotNull() & (nc["t"] != oc["t"])),
         lambda nc: option_message(oc["t"], nc["t"]))))
     out.append(_exploded(j, "option_recoded", F.col("o_exists") & F.col("n_exists"), recoded, item, lambda x: x))
     out += _hidden_changes(j, "option_hidden", "option_reinstated", "titles", item, strict)
+    return out
 
-    result = out[0]
-    for df in out[1:]:
-        result = result.unionByName(df)
-    return result.distinct()
 
+def change_records(codebook: DataFrame, strict: bool = False, pairs: DataFrame | None = None,
+                   only: str | None = None) -> DataFrame:
+    """Every change of every consecutive version pair of every survey, typed; with
+    ``pairs`` (``surveyid``, ``old_version``, ``new_version``) only those pairs, and with ``only``
+    (a key of ``CHANGE_TYPES``) only that change. Questions, rows, columns and options are joined
+    apart, and only those that a change needs.
 
-def changes_of_type(changes: DataFrame, change: str) -> DataFrame:
-    """The records of one change type, without the type column."""
-    return changes.where(F.col("change_type") == CHANGE_TYPES[change]).select(*CHANGE_COLUMNS)
+    ``strict`` tightens three rules: only ``text`` variables ending in ``oe`` are left
+    out, the hiding condition needs ``cond`` to be ``0`` or to contain ``and 0`` (and uses
+    ``colcond`` for columns), and hidden or reinstated items must exist in both versions."""
+    scoped = audit_scope(codebook, strict).distinct()
+    pairs = version_pairs(codebook) if pairs is None else pairs.select(*PAIR)
+    old, new = _sides(scoped, pairs)
+    asked = lambda grain: only is None or only.startswith(grain)
+    out: list[DataFrame] = []
+    gone = None
+    if asked("question") or only.endswith(("_added", "_deleted")):
+        out, gone = _question_changes(old, new, strict)
+    if asked("row"):
+        out += _axis_changes(old, new, strict, gone, "row", "rowTitle", "row", "Row Title")
+    if asked("column"):
+        out += _axis_changes(old, new, strict, gone, "col", "colTitle", "column", "Column Title")
+    if asked("option"):
+        out += _option_changes(old, new, strict, gone)
+    result = reduce(DataFrame.unionByName, out)
+    return (result if only is None else result.where(F.col("change_type") == CHANGE_TYPES[only])).distinct()
 
 
 def change_summary(changes: DataFrame) -> DataFrame:

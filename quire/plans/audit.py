@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import audit as A
 from quire.plans.definitions import Definitions
-from quire.schemas import CHANGE_TYPES
+from quire.schemas import CHANGE_COLUMNS, CHANGE_TYPES
 from quire.session import new_run_folder
 from quire.sources import sinks as S
 from quire.sources.tables import Tables
@@ -46,7 +46,7 @@ def survey_change_summary(spark: SparkSession, folder: str, strict: bool = False
 
 def _change_report(change: str):
     def report(spark: SparkSession, folder: str) -> DataFrame:
-        return A.changes_of_type(A.change_records(_codebook(spark, folder)), change)
+        return A.change_records(_codebook(spark, folder), only=change).select(*CHANGE_COLUMNS)
     report.__name__ = change
     report.__doc__ = f"Change records of type '{CHANGE_TYPES[change]}' between consecutive versions."
     return report
