@@ -14,7 +14,7 @@ the first in hash order has it as its own, and the others point to it.
 
 from __future__ import annotations
 
-from collections import deque
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.arrowtext import LOWER, WORD, Spans, Texts, blocks, mix, windows
+from quire.llm.staging import staged
 
 SEED_WORDS, SEED_WINDOW = 5, 12
 #: Words between two matches of a chain, words aligned beyond its ends, and added or dropped at once there.
@@ -32,6 +33,7 @@ GAP_COST = 0.05
 LEAST_SEEDS, LEAST_WORDS, LEAST_ALIKE = 2, 50, 0.8
 #: The seeds that all copies of a passage of ``LEAST_WORDS`` words choose span at least as many words.
 LEAST_SPAN = LEAST_WORDS - 2 * (SEED_WINDOW - 1)
+NO_RUN = (float("-inf"), -1)
 ANY_WORD = r"[^\x20\x09-\x0D]"
 
 
@@ -140,31 +142,62 @@ def _scan_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 # --- Chaining -------------------------------------------------------------------------
 
 
+class BestRun:
+    """A Fenwick tree that gives the highest (value, run) between two places, and forgets runs again."""
+
+    def __init__(self, size: int):
+        self.own = [NO_RUN] * (size + 1)
+        self.tree = [NO_RUN] * (size + 1)
+
+    def put(self, place: int, value: tuple[float, int]) -> None:
+        at = place + 1
+        self.own[at] = value
+        while at < len(self.tree):
+            best, part = self.own[at], 1
+            while part < at & -at:
+                best, part = max(best, self.tree[at - part]), 2 * part
+            self.tree[at] = best
+            at += at & -at
+
+    def best(self, first: int, end: int) -> tuple[float, int]:
+        """The best of the places from ``first`` up to ``end``, without the latter."""
+        best = NO_RUN
+        while end > first:
+            if end - (end & -end) >= first:
+                best, end = max(best, self.tree[end]), end - (end & -end)
+            else:
+                best, end = max(best, self.own[end]), end - 1
+        return best
+
+
 def chain(runs: np.ndarray) -> list[list[int]]:
     """Chains of runs (first word here, there, length, seeds), ordered by first word, best first.
 
-    A run may follow one that ends at most ``MOST_GAP`` words before it in both texts. Only runs
-    within that reach are compared, so a better one farther back never hides them; they are few,
-    as a place has few matches in one other document.
+    A run may follow one that ends at most ``MOST_GAP`` words before it in both texts. The tree holds
+    the runs within that reach here, by where they end there, so a better one farther back never
+    hides them. A run's value has its place added, which makes the cost of a gap the same for all.
     """
     n = len(runs)
     x, y, size, seeds = (runs[:, k].tolist() for k in range(4))
     score, before = [0.0] * n, [-1] * n
-    waiting = deque(sorted(range(n), key=lambda i: x[i] + size[i]))
-    near: deque[int] = deque()
+    by_end = sorted(range(n), key=lambda i: x[i] + size[i])
+    order = sorted(range(n), key=lambda i: y[i] + size[i])
+    ends = [y[i] + size[i] for i in order]
+    place = {i: k for k, i in enumerate(order)}
+    tree, new, old = BestRun(n), 0, 0
     for i in range(n):
-        while waiting and x[waiting[0]] + size[waiting[0]] <= x[i]:
-            near.append(waiting.popleft())
-        while near and x[near[0]] + size[near[0]] < x[i] - MOST_GAP:
-            near.popleft()
-        gain = 0.0
-        for j in near:
-            skipped = y[i] - y[j] - size[j]
-            if 0 <= skipped <= MOST_GAP:
-                more = score[j] - GAP_COST * (x[i] - x[j] - size[j] + skipped)
-                if more > gain:
-                    gain, before[i] = more, j
-        score[i] = seeds[i] + gain
+        while new < n and x[by_end[new]] + size[by_end[new]] <= x[i]:
+            j = by_end[new]
+            tree.put(place[j], (score[j] + GAP_COST * (x[j] + y[j] + 2 * size[j]), j))
+            new += 1
+        while old < new and x[by_end[old]] + size[by_end[old]] < x[i] - MOST_GAP:
+            tree.put(place[by_end[old]], NO_RUN)
+            old += 1
+        value, j = tree.best(bisect_left(ends, y[i] - MOST_GAP), bisect_right(ends, y[i]))
+        gain = value - GAP_COST * (x[i] + y[i])
+        if gain > 0:
+            before[i] = j
+        score[i] = seeds[i] + max(gain, 0)
     used, out = [False] * n, []
     for i in sorted(range(n), key=lambda i: (-score[i], i)):
         own = []
@@ -225,6 +258,10 @@ def align(own: np.ndarray, other: np.ndarray, at: list[int], shift: list[int], s
     most words agree. Beyond the chain's ends small changes of the shift are tried, as a few more
     words may follow an added or dropped one. Positions are those in ``own`` and ``other``.
     """
+    if min(shift) == max(shift):  # word for word equal as far as both texts go
+        begin, end = max(0, -shift[0]), min(len(own), len(other) - shift[0])
+        if (own[begin:end] == other[begin + shift[0] : end + shift[0]]).all():
+            return [(begin, end - begin, begin + shift[0], end - begin, end - begin)] if end - begin >= LEAST_WORDS else []
     n, more = len(own), len(other) - len(own)
     ahead = _go_on(own[::-1], other[::-1], n - at[0], more - shift[0])[::-1]
     runs = [(n - x - k, more - by, k) for x, by, k in ahead]
@@ -273,6 +310,8 @@ def _go_on(own: np.ndarray, other: np.ndarray, end: int, shift: int) -> list[tup
     while True:
         x = np.arange(end, min(len(own), end + MARGIN))
         now, best = _equal(own, other, x, shift), (SEED_WORDS - 1, 0, 0)
+        if len(x) - now.sum() < SEED_WORDS - 1:  # no other shift can make enough more words equal
+            return out
         for by in range(-MOST_SHIFT, MOST_SHIFT + 1) if len(x) else ():
             gain = np.cumsum((_equal(own, other, x, shift + by) - now)[::-1])[::-1]
             best = max(best, (int(gain.max()), int(np.argmax(gain)), by))
@@ -322,7 +361,7 @@ def find_passages(docs: DataFrame) -> DataFrame:
     """
     named = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("row"))
     seeds = named.select("row", "text").mapInArrow(_scan_seeds, "row long, seed long, at int")
-    held = _with_first(seeds)
+    held = staged(_with_first(seeds).drop("seed"), "shared-seeds")  # read for the matches and for the stretches
     stretches = held.select("row", "at", "source", "source_at").repartition("row").sortWithinPartitions("row", "at").mapInArrow(_scan_stretches, "row long, seed long, at int, size int")
     columns = ["row", "source", "at", "source_at", "size"]
     matches = held.withColumn("size", F.lit(SEED_WORDS)).select(columns).unionByName(_with_first(stretches).select(columns)).where("row != source")
@@ -365,7 +404,8 @@ def without_passages(docs: DataFrame) -> DataFrame:
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([t if s is None else cut_words(t, [int(x) for x in s]) for t, s in zip(texts, spans, strict=True)], dtype=object)
 
-    named = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    left = named.join(cuts, "_row", "left").withColumn("_left", cut(F.when(F.col("_cuts").isNotNull(), F.col("text")), "_cuts"))
-    kept = left.where(F.col("_cuts").isNull() | F.col("_left").rlike(ANY_WORD)).withColumn("_left", F.coalesce("_left", "text"))
-    return kept.select(*[F.col("_left" if c == "text" else c).alias(c) for c in docs.columns])
+    document = F.struct(*[docs[c] for c in docs.columns])
+    named = docs.select(F.xxhash64("doc_id", "text").alias("_row"), F.col("text").alias("_text"), document.alias("_document"))
+    left = named.join(cuts, "_row", "left").withColumn("_left", cut(F.when(F.col("_cuts").isNotNull(), F.col("_text")), "_cuts"))
+    kept = left.where(F.col("_cuts").isNull() | F.col("_left").rlike(ANY_WORD)).withColumn("_left", F.coalesce("_left", "_text"))
+    return kept.select(*[F.col("_left").alias(c) if c == "text" else F.col("_document")[c].alias(c) for c in docs.columns])

@@ -218,7 +218,8 @@ def one_of_each(docs: DataFrame, words: int = 4, bits: int = 4) -> DataFrame:
 
     Rows are told apart by doc_id and text, so repeated rows count as one.
     """
-    named = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    document = F.struct(*[docs[c] for c in docs.columns])
+    named = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_row"), document.alias("_document"))
     own = near_duplicates(named.select("doc_id", "text", "_row"), ["doc_id", "_row"], words, bits)
     kept = own.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row")
-    return named.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    return named.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select("_document.*")

@@ -162,3 +162,15 @@ def test_language_held_out_accuracy(spark, data_dir):
     table = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     found = language.identify_languages(table).join(table.select("doc_id", "lang"), "doc_id").where("held_out").collect()
     assert np.mean([r.lang == r.lang_pred for r in found]) > 0.95
+
+
+def test_best_chain_within_the_gap_equals_brute_force():
+    for size in (1, 2, 9, 60):
+        runs = np.array(sorted((draw.randint(0, 300), draw.randint(0, 300), draw.randint(5, 40), draw.randint(1, 5)) for _ in range(size)))
+        best = []
+        for x, y, _, seeds in runs.tolist():
+            gaps = [(value, x - a - n, y - b - n) for value, (a, b, n, _) in zip(best, runs.tolist())]
+            best.append(seeds + max([0, *(v - passages.GAP_COST * (g + h) for v, g, h in gaps if 0 <= g <= passages.MOST_GAP and 0 <= h <= passages.MOST_GAP)]))
+        first = runs[passages.chain(runs)[0]]
+        skipped = (first[1:, :2] - first[:-1, :2] - first[:-1, 2:3]).sum()
+        assert first[:, 3].sum() - passages.GAP_COST * skipped == pytest.approx(max(best))
