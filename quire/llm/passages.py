@@ -284,6 +284,8 @@ def align(own: np.ndarray, other: np.ndarray, at: list[int], shift: list[int], s
         begin = end + max(0, by - shift[k + 1]) if k + 1 < len(shift) else end
     x, y = np.concatenate(x), np.concatenate(y)
     same = own[x] == other[y]
+    if np.count_nonzero(same) < LEAST_WORDS * LEAST_ALIKE:
+        return []
     score = np.concatenate(([0], np.cumsum(np.where(same, 1, -2))))
     found, parts = [], [(0, len(x))]
     while parts:
@@ -304,22 +306,29 @@ def align(own: np.ndarray, other: np.ndarray, at: list[int], shift: list[int], s
     return sorted(found)
 
 
+#: For each shift around the current one, the places of the words it compares.
+SHIFTED = np.arange(2 * MOST_SHIFT + 1)[:, None] + np.arange(MARGIN)
+
+
 def _go_on(own: np.ndarray, other: np.ndarray, end: int, shift: int) -> list[tuple[int, int, int]]:
     """Further runs (first word, shift, words) after ``end``, each on a shift that makes more words equal."""
     out = []
     while True:
-        x = np.arange(end, min(len(own), end + MARGIN))
-        now, best = _equal(own, other, x, shift), (SEED_WORDS - 1, 0, 0)
-        if len(x) - now.sum() < SEED_WORDS - 1:  # no other shift can make enough more words equal
+        here = own[end : end + MARGIN]
+        n, begin = len(here), end + shift - MOST_SHIFT
+        there = np.full(n + 2 * MOST_SHIFT, -1, np.int32)  # no word where the other text ends
+        inside = other[max(begin, 0) : max(begin + len(there), 0)]
+        there[max(-begin, 0) : max(-begin, 0) + len(inside)] = inside
+        equal = (there[SHIFTED[:, :n]] == here).view(np.int8)
+        now = equal[MOST_SHIFT]
+        if n - np.count_nonzero(now) < SEED_WORDS - 1:  # no other shift can make enough more words equal
             return out
-        for by in range(-MOST_SHIFT, MOST_SHIFT + 1) if len(x) else ():
-            gain = np.cumsum((_equal(own, other, x, shift + by) - now)[::-1])[::-1]
-            best = max(best, (int(gain.max()), int(np.argmax(gain)), by))
-        _, first, by = best
+        gain = np.cumsum((equal - now)[:, ::-1], axis=1, dtype=np.int32)[:, ::-1]
+        _, first, by = max((SEED_WORDS - 1, 0, 0), *zip(gain.max(axis=1).tolist(), gain.argmax(axis=1).tolist(), range(-MOST_SHIFT, MOST_SHIFT + 1)))
         if not by:
             return out
+        same = np.flatnonzero(equal[MOST_SHIFT + by, first:])
         shift += by
-        same = np.flatnonzero(_equal(own, other, x[first:], shift))
         out.append((end + first + int(same[0]), shift, int(same[-1] - same[0]) + 1))
         end = out[-1][0] + out[-1][2]
 
