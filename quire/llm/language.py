@@ -28,7 +28,6 @@ from quire.llm.arrowtext import ALPHANUMERIC, LOWER
 UNKNOWN = "und"
 PIECE_BYTES = 4096
 SHORT_BYTES = 256
-LETTER = re.compile(r"[^\W\d_]")
 #: Lower case, and one space for everything that is no letter; non-ASCII bytes stay.
 _FOLD = bytes(int(LOWER[b]) if ALPHANUMERIC[b] and not 48 <= b < 58 else 32 for b in range(256))
 _SPACES = re.compile(rb"  +")
@@ -91,7 +90,7 @@ class Compressors:
         return [sum(len(c.compress(p)) for p in pieces) for c in (self.thorough if len(text) < SHORT_BYTES else self.fast)]
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.langs or not LETTER.search(text):
+        if not text or not self.langs or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         if len(self.langs) == 1:
             return self.langs[0], 1.0

@@ -120,6 +120,12 @@ def test_decision_list_finds_planted_rules():
     assert (found == low).mean() > 0.97 and quality_rules.learn_rules(x, np.zeros(3000, bool)) == []
 
 
+def test_a_text_without_letters_has_no_language():
+    judge = language.Compressors({"en": b"the cat and the dog " * 50, "de": "der Hund und die Katze ".encode() * 50})
+    assert [judge.predict(t)[0] for t in ("½ 5", "12 ² Ⅷ _", "", None)] == ["und"] * 4
+    assert judge.predict("the dog ½")[0] == "en"
+
+
 def test_language_by_compression():
     own = Compressors({"en": b"the cat sat on the mat and the dog ran to the house " * 20, "de": b"die katze sitzt auf der matte und der hund im haus " * 20})
     assert own.predict("The dog sat on the house.")[0] == "en"
