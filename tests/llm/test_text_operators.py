@@ -121,7 +121,7 @@ def test_decision_list_finds_planted_rules():
 
 
 def test_a_text_without_letters_has_no_language():
-    judge = language.Compressors({"en": b"the cat and the dog " * 50, "de": "der Hund und die Katze ".encode() * 50})
+    judge = Compressors({"en": b"the cat and the dog " * 50, "de": "der Hund und die Katze ".encode() * 50})
     assert [judge.predict(t)[0] for t in ("½ 5", "12 ² Ⅷ _", "", None)] == ["und"] * 4
     assert judge.predict("the dog ½")[0] == "en"
 
