@@ -1,19 +1,27 @@
 """Visible text of HTML pages, laid out as a text browser would.
 
 A page is read once. Open elements stand on a stack, with the end tags that HTML lets authors
-leave out; text goes to the flow of the block it is in. Blocks stand on lines of their own,
-paragraphs are set apart by an empty line, list items get bullets or numbers, and the cells of
-a table's rows line up. Formulas and the labels of drawings are text too. Hidden elements (by tag,
-``hidden``, or inline style) give nothing.
+leave out; text goes to the flow it is in: the page's, or that of a table cell. Blocks stand on
+lines of their own, paragraphs are set apart by an empty line, list items get bullets or numbers,
+and the cells of a table's rows line up, also those that span rows or columns. Formulas and the
+labels of drawings are text too. Hidden elements (by tag, ``hidden``, or inline style) and the
+content of closed ``details`` give nothing.
+
+Time and output grow with the page. Indents therefore end at ``DEEPEST`` columns, tables within
+``MOST_TABLES`` others are read as plain blocks, and a page gets at most ``PADDING`` blanks between
+cells, and eight for each of its characters; cells of tables beyond that stand two blanks apart.
+No text is lost by these limits.
 
 Defined cases: a null or empty page has empty text; broken markup never fails, an unfinished
-tag at the end is dropped; nesting of any depth is read without recursion.
+tag or comment at the end is dropped; nesting of any depth is read without recursion.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -40,17 +48,23 @@ ENDS = {
     "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"}), "body": ({"head"}, set()),
 }
 CLOSED_BY_BLOCK = ({"p"}, {"td", "th", "li", "dd", "table", "button", "caption", "blockquote", "div", "section", "article"})
-#: An end tag doesn't reach beyond these, unless it is one of them.
-WALLS = {"td", "th", "table", "caption"}
-OWN_FLOW = {"li", "dd", "blockquote", "td", "th", "caption", "table"}
-WIDEST = 40
+#: An end tag doesn't reach beyond these, unless it is one of them or part of a table.
+WALLS = ("td", "th", "table", "caption")
+BEYOND_WALLS = {*WALLS, "tr", "tbody", "thead", "tfoot", "body", "html"}
+#: Indented or marked blocks, and inline elements that bound others.
+INDENTED = {"li", "dd", "blockquote"}
+BOUNDS = {"button", "select"}
+DEEPEST = 64
+MOST_TABLES = 6
+PADDING = 1 << 20
 
 _NAME = re.compile(r"</?([a-zA-Z][^\s/>]*)")
 _STOP = re.compile(r"[>\"']")
 _SPACE = re.compile(r"[ \t\n\f\r]+")
-_INTEREST = re.compile(r"hidden|style|start|colspan|open", re.I)
+_COMMENT_END = re.compile(r"--!?>")
+_INTEREST = re.compile(r"hidden|style|start|span|open", re.I)
 _ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+)))?")
-_UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+_STYLE = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)", re.I)
 
 
 class Flow:
@@ -60,7 +74,10 @@ class Flow:
         self.lines: list[str] = []
         self.line: list[str] = []
         self.gap = False
+        self.fresh = True  # no line yet in the innermost indented block, so no gap before it
         self.spaced = True  # a further space would double or begin the line
+        self.margin = ""
+        self.mark: str | None = None  # stands before the next line in place of the margin
 
     def text(self, text: str, as_is: bool) -> None:
         if as_is:
@@ -85,57 +102,151 @@ class Flow:
         self.line, self.spaced = [], True
 
     def _add(self, line: str) -> None:
-        if self.gap and self.lines:
+        if self.gap:
             self.lines.append("")
-        self.gap = False
-        self.lines.append(line)
+        before = self.margin if self.mark is None else self.mark
+        self.lines.append(before + line if line or self.mark is not None else "")
+        self.gap, self.fresh, self.mark = False, False, None
 
     def block(self, apart: bool) -> None:
         if self.line:
             if "".join(self.line).strip(" "):
                 self.break_line()
             self.line, self.spaced = [], True
-        self.gap = self.gap or apart
+        self.gap = self.gap or (apart and not self.fresh)
 
     def take(self, lines: list[str]) -> None:
         for line in lines:
             self._add(line)
 
+    def indent(self, mark: str) -> tuple[str, str | None, bool, int]:
+        """Begins a block behind ``mark``; returns what ``dedent`` needs."""
+        before = self.margin, self.mark, self.fresh, len(self.lines)
+        if mark.strip():
+            self.mark = (self.margin if self.mark is None else self.mark)[:DEEPEST] + mark
+        elif self.mark is not None:
+            self.mark = self.mark[:DEEPEST] + mark
+        if len(self.margin) < DEEPEST:
+            self.margin += " " * len(mark)
+        self.fresh = True
+        return before
+
+    def dedent(self, before: tuple[str, str | None, bool, int]) -> None:
+        self.block(False)
+        self.margin, mark, fresh, lines = before
+        if len(self.lines) == lines:
+            self.mark, self.fresh = mark, fresh
+        else:
+            self.gap = False
+
     def close(self) -> list[str]:
         self.block(False)
         return self.lines
 
 
 class Element:
-    __slots__ = ("tag", "hidden", "flow", "number", "rows", "span")
+    """An open element, and what its end has to undo."""
+
+    __slots__ = ("tag", "hides", "shown", "veiled", "flow", "before", "number", "table", "spans")
+
+    def __init__(self, tag: str, hides: int, shown: bool, veiled: bool):
+        self.tag, self.hides, self.shown, self.veiled = tag, hides, shown, veiled
+        self.flow: Flow | None = None
+        self.before: tuple[str, str | None, bool, int] | None = None
+        self.number: int | None = None
+        self.table: Table | None = None
+        self.spans = (1, 1)
 
-    def __init__(self, tag: str, hidden: bool, flow: Flow | None, number: int | None, span: int):
-        self.tag, self.hidden, self.flow, self.number, self.span = tag, hidden, flow, number, span
-        self.rows: list[list[tuple[list[str], int]]] | None = [] if tag == "table" else None
+
+class Table:
+    """Cells with the columns they stand in."""
+
+    def __init__(self) -> None:
+        self.rows: list[list[tuple[int, int, list[str]]]] = []
+        self.taken: list[tuple[int, int, int]] = []  # (first column, end, first row below) of cells from rows above
+        self.coming: list[tuple[int, int, int]] = []
+        self.column = self.passed = 0
+
+    def row(self) -> None:
+        at = len(self.rows)
+        self.taken = sorted(t for t in self.taken + self.coming if t[2] > at)
+        self.rows.append([])
+        self.coming, self.column, self.passed = [], 0, 0
+
+    def cell(self, lines: list[str], columns: int, rows: int) -> None:
+        if not self.rows:
+            self.row()
+        while self.passed < len(self.taken) and self.taken[self.passed][0] <= self.column:
+            self.column = max(self.column, self.taken[self.passed][1])
+            self.passed += 1
+        end = self.column + columns
+        self.rows[-1].append((self.column, end, lines))
+        if rows > 1:
+            below = len(self.rows) - 1 + rows
+            if self.coming and self.coming[-1][1:] == (self.column, below):
+                self.coming[-1] = (self.coming[-1][0], end, below)
+            else:
+                self.coming.append((self.column, end, below))
+        self.column = end
+
+    def text(self, room: int) -> tuple[list[str], int]:
+        """The rows' lines, and how many blanks of ``room`` they took to line up."""
+        cells = sorted(((start, end, max(map(len, lines), default=0)) for row in self.rows for start, end, lines in row), key=lambda c: c[:2])
+        starts = sorted({c[0] for c in cells})
+        place: dict[int, int] = {}
+        least, reached, at = [0] * (len(starts) + 1), 0, 0
+        for i, start in enumerate(starts):
+            place[start] = reached = max(reached, least[i])
+            while at < len(cells) and cells[at][0] == start:
+                after = bisect_left(starts, cells[at][1])
+                least[after] = max(least[after], reached + cells[at][2] + 2)
+                at += 1
+        out: list[list[tuple[int, str]]] = []
+        for row in self.rows:
+            first = len(out)
+            out.extend([] for _ in range(max((len(lines) for _, _, lines in row), default=0)))
+            for start, _, lines in row:
+                for i, line in enumerate(lines, first):
+                    if line:
+                        out[i].append((place[start], line))
+        blanks = sum(line[-1][0] - sum(len(text) for _, text in line[:-1]) for line in out if line)
+        if blanks > room:
+            return ["  ".join(text for _, text in line) for line in out], 0
+        laid = []
+        for line in out:
+            parts, at = [], 0
+            for to, text in line:
+                parts += [" " * (to - at), text]
+                at = to + len(text)
+            laid.append("".join(parts))
+        return laid, blanks
 
 
 class Page:
     """Open elements and what has been laid out."""
 
-    def __init__(self) -> None:
+    def __init__(self, size: int) -> None:
         self.root = Flow()
         self.stack: list[Element] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where the open elements of a tag stand on the stack
         self.flows = [self.root]
-        self.hidden = self.as_is = self.drawn = 0
+        self.hidden = self.as_is = self.drawn = self.tables = 0
+        self.veiled = False
+        self.room = PADDING + 8 * size
 
     def start(self, tag: str, raw: str) -> None:
         if tag not in IN_HEAD:
             self._end_head()
-        inner, borders = ENDS.get(tag, (None, None))
-        if inner:
-            self._end_open(inner, borders)
+        if tag in ENDS:
+            self._end_open(*ENDS[tag])
         elif tag in SPACED or tag in PLAIN:
             self._end_open(*CLOSED_BY_BLOCK)
         own = {a.lower(): html.unescape(b or c or d or "") for a, b, c, d in _ATTRIBUTE.findall(raw)} if _INTEREST.search(raw) else {}
-        drawn = tag in DRAWN or (self.drawn > 0 and self._nearest(*DRAWN, "foreignobject").tag in DRAWN)
+        drawn = tag in DRAWN or (self.drawn > 0 and self._last("foreignobject") < self._last(*DRAWN))
         if drawn and raw.endswith("/") and tag not in VOID:
             return
-        unseen = tag in HIDDEN or (drawn and tag in UNDRAWN) or "hidden" in own or bool(_UNSEEN.search(own.get("style", ""))) or (tag == "dialog" and "open" not in own)
+        style = {k.lower(): v.lower() for k, v in _STYLE.findall(own["style"])} if "style" in own else {}
+        unseen = tag in HIDDEN or (drawn and tag in UNDRAWN) or "hidden" in own or style.get("display") == "none" or (tag == "dialog" and "open" not in own)
         if tag in VOID:
             if not self.hidden and not unseen:
                 if tag == "br":
@@ -143,38 +254,65 @@ class Page:
                 elif tag == "hr":
                     self.flows[-1].block(True)
             return
-        flow = None
-        if not self.hidden and not unseen:
-            if tag in SPACED or tag in PLAIN:
-                self.flows[-1].block(tag in SPACED and not (tag in ("ul", "ol") and any(e.tag == "li" for e in self.stack[-1:])))
-            if tag in OWN_FLOW:
-                flow = Flow()
-                self.flows.append(flow)
-            if tag == "tr" and (table := self._nearest("table")):
-                table.rows.append([])
-        number = _whole(own.get("start"), 1) if tag == "ol" else None
-        self.stack.append(Element(tag, unseen, flow, number, min(1000, max(1, _whole(own.get("colspan"), 1)))))
-        self.hidden += unseen
+        boxed = tag in SPACED or tag in PLAIN
+        if not (boxed or drawn or unseen or tag in BOUNDS or "visibility" in style or self.places[tag]):
+            return  # it changes nothing, and neither does its end
+        hides = int(unseen)
+        if tag == "summary" and self.stack and self.stack[-1].tag == "details" and self.stack[-1].number is None:
+            self.stack[-1].number = 1
+            hides -= self.stack[-1].hides > 0 and self.stack[-1].shown
+        self.hidden += hides
+        one = Element(tag, hides, not self.hidden, self.veiled)
+        if style.get("visibility") in ("hidden", "collapse", "visible"):
+            self.veiled = style["visibility"] != "visible"
+        if one.shown:
+            self._open(one, own)
+        if tag == "details" and "open" not in own and one.shown:
+            one.hides += 1
+            self.hidden += 1
+        self.places[tag].append(len(self.stack))
+        self.stack.append(one)
         self.as_is += tag == "pre"
         self.drawn += tag in DRAWN
         if self.drawn and tag in LABELS and not self.hidden:
             self.flows[-1].block(False)
 
+    def _open(self, one: Element, own: dict[str, str]) -> None:
+        """Begins the lines, marks and cells of a visible element."""
+        tag, flow = one.tag, self.flows[-1]
+        table = self._table() if tag in ("td", "th", "tr") else None
+        if table and tag == "tr":
+            table.row()
+        elif table:
+            one.spans = min(1000, max(1, _whole(own.get("colspan"), 1))), _whole(own.get("rowspan"), 1) or 65_534
+            one.flow = Flow()
+            self.flows.append(one.flow)
+        elif tag in SPACED or tag in PLAIN:
+            flow.block(tag in SPACED and not (tag in ("ul", "ol") and self.stack and self.stack[-1].tag == "li"))
+        if tag == "table":
+            self.tables += 1
+            one.table = Table() if self.tables <= MOST_TABLES else None
+        elif tag == "ol":
+            one.number = _whole(own.get("start"), 1)
+        elif tag in INDENTED:
+            mark, at = "  ", self._last("ul", "ol", "menu")
+            if tag == "li":
+                mark = "- "
+                if at >= 0 and (number := self.stack[at].number) is not None:
+                    mark, self.stack[at].number = f"{number}. ", number + 1
+            one.before = flow.indent(mark)
+
     def end(self, tag: str) -> None:
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i].tag == tag:
-                while len(self.stack) > i:
-                    self._pop()
-                return
-            if self.stack[i].tag in WALLS and tag not in WALLS | {"tr", "tbody", "thead", "tfoot", "body", "html"}:
-                return
-        if tag == "br":
+        at = self._last(tag)
+        if at >= 0 and (tag in BEYOND_WALLS or at > self._last(*WALLS)):
+            self._cut(at)
+        elif tag == "br":
             self.start("br", "")
 
     def text(self, text: str) -> None:
         if self.hidden and text.strip(" \t\n\f\r"):
             self._end_head()
-        if not self.hidden:
+        if not self.hidden and not self.veiled:
             self.flows[-1].text(html.unescape(text), self.as_is > 0)
 
     def _end_head(self) -> None:
@@ -183,88 +321,66 @@ class Page:
             self._pop()
 
     def close(self) -> str:
-        while self.stack:
-            self._pop()
+        self._cut(0)
         return "\n".join(self.root.close()).strip("\n")
 
-    def _nearest(self, *tags: str) -> Element | None:
-        return next((e for e in reversed(self.stack) if e.tag in tags), None)
+    def _last(self, *tags: str) -> int:
+        """Where the innermost open element of these tags stands, or -1."""
+        return max(places[-1] if (places := self.places.get(tag)) else -1 for tag in tags)
+
+    def _table(self) -> Table | None:
+        at = self._last("table")
+        return self.stack[at].table if at >= 0 else None
 
     def _end_open(self, tags: set[str], borders: set[str]) -> None:
         """Ends the outermost open element of ``tags`` within the borders."""
-        found = None
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i].tag in tags:
-                found = i
-                if tags == CLOSED_BY_BLOCK[0]:
-                    break
-            elif self.stack[i].tag in borders:
-                break
-        while found is not None and len(self.stack) > found:
+        border = self._last(*borders) if borders else -1
+        found = [p[i] for tag in tags if (p := self.places.get(tag)) and (i := bisect_right(p, border)) < len(p)]
+        if found:
+            self._cut(min(found))
+
+    def _cut(self, at: int) -> None:
+        while len(self.stack) > at:
             self._pop()
 
     def _pop(self) -> None:
         done = self.stack.pop()
-        self.hidden -= done.hidden
-        self.as_is -= done.tag == "pre"
+        self.places[done.tag].pop()
         if self.drawn and done.tag in LABELS and not self.hidden:
             self.flows[-1].block(False)
+        self.hidden -= done.hides
+        self.veiled = done.veiled
+        self.as_is -= done.tag == "pre"
         self.drawn -= done.tag in DRAWN
+        if not done.shown:
+            return
         if done.flow:
             self.flows.pop()
-            self._lay_out(done, done.flow.close())
-        elif not self.hidden and not done.hidden and (done.tag in SPACED or done.tag in PLAIN):
-            self.flows[-1].block(done.tag in SPACED)
-
-    def _lay_out(self, done: Element, lines: list[str]) -> None:
-        flow = self.flows[-1]
-        if done.tag in ("td", "th") and (table := self._nearest("table")) and table.rows is not None:
-            if not table.rows:
-                table.rows.append([])
-            table.rows[-1].append((lines, done.span))
+            if table := self._table():
+                table.cell(done.flow.close(), *done.spans)
             return
+        flow = self.flows[-1]
+        if done.before:
+            flow.dedent(done.before)
         if done.tag == "table":
-            lines = lines + aligned(done.rows or [])
-        elif done.tag == "li":
-            parent = self._nearest("ul", "ol", "menu")
-            mark = "- "
-            if parent and parent.number is not None:
-                mark, parent.number = f"{parent.number}. ", parent.number + 1
-            lines = [(mark if i == 0 else " " * len(mark) if line else "") + line for i, line in enumerate(lines)]
-        elif done.tag in ("dd", "blockquote"):
-            lines = ["  " + line if line else "" for line in lines]
-        flow.take(lines)
-        flow.block(done.tag in SPACED)
+            self.tables -= 1
+            if done.table:
+                flow.block(False)
+                lines, blanks = done.table.text(self.room)
+                self.room -= blanks
+                flow.take(lines)
+        if done.tag in SPACED or done.tag in PLAIN:
+            flow.block(done.tag in SPACED)
 
 
 def _whole(text: str | None, other: int) -> int:
-    return int(text) if text and re.fullmatch(r"-?[0-9]{1,9}", text.strip()) else other
-
-
-def aligned(rows: list[list[tuple[list[str], int]]]) -> list[str]:
-    """Table rows with their cells in columns; a column is at most ``WIDEST`` wide, longer cells stand out."""
-    widths: dict[int, int] = {}
-    for row in rows:
-        column = 0
-        for lines, span in row:
-            if span == 1:
-                widths[column] = max(widths.get(column, 0), *(len(x) if len(x) <= WIDEST else 0 for x in lines or [""]))
-            column += span
-    out = []
-    for row in rows:
-        for i in range(max((len(lines) for lines, _ in row), default=0)):
-            parts, column = [], 0
-            for lines, span in row:
-                wide = sum(widths.get(c, 0) for c in range(column, column + span)) + 2 * (span - 1)
-                parts.append((lines[i] if i < len(lines) else "").ljust(wide))
-                column += span
-            out.append("  ".join(parts).rstrip(" "))
-    return out
+    return int(text) if text and re.fullmatch(r"[0-9]{1,9}|-[0-9]{1,9}", text.strip()) else other
 
 
 def page_text(page: str | None) -> str:
     """The page's visible text."""
-    out, at, page = Page(), 0, page or ""
+    page = page or ""
+    out, at = Page(len(page)), 0
     lower = None
     while (tag := page.find("<", at)) >= 0:
         name = _NAME.match(page, tag)
@@ -275,8 +391,10 @@ def page_text(page: str | None) -> str:
         if tag > at:
             out.text(page[at:tag])
         if not name:
-            end = page.find("-->", tag + 4) + 2 if page.startswith("<!--", tag) else page.find(">", tag)
-            if end < 2:
+            end = page.find(">", tag)
+            if page.startswith("<!--", tag) and not page.startswith(("<!-->", "<!--->"), tag):
+                end = close.end() - 1 if (close := _COMMENT_END.search(page, tag + 4)) else -1
+            if end < 0:
                 return out.close()
             at = end + 1
             continue

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter as Tally
 
 import numpy as np
@@ -154,3 +155,40 @@ def test_formulas_and_labels_of_drawings_are_text():
     drawing = "<svg><title>no</title><defs><text>no</text></defs><style/><path d='M0'/><text>one</text><text>two</text></svg>"
     assert page_text(f"<div>a{drawing}b</div>") == "a\none\ntwo\nb"
     assert page_text("<p>a <svg/>b <math/>c <svg><title/><desc/><a>d</a></svg>") == "a b c d"
+
+
+def test_empty_comments_end_at_once():
+    assert page_text("<p>1<!-->2<!--->3<!-- > -- > --!>4<!-- no -->5") == "12345"
+
+
+def test_cells_line_up_beside_and_below_others():
+    spans = "<table><tr><td rowspan=2>a<td>b<td>c<tr><td>dd<td>e<tr><td colspan=2>over both<td>f<tr><td>g<td>h<td>i</table>"
+    assert page_text(spans) == "a  b       c\n   dd      e\nover both  f\ng  h       i"
+    long = "word " * 20 + "end"
+    assert page_text(f"<table><tr><td>{long}<td>1<tr><td>b<td>2</table>") == f"{long}  1\n{'b'.ljust(len(long))}  2"
+    assert page_text("<table><tr><td>a<table><tr><td>b<td>c</table><td>d</table>") == "a     d\n\nb  c"
+    assert page_text("<table><caption>All</caption><tr><td>1<td><tr><td><td>2</table>") == "All\n1\n   2"
+
+
+def test_visible_parts_of_hidden_ones():
+    assert page_text("<div style='visibility:hidden'>no<b style='visibility: visible'>yes</b>no</div>on") == "yes\non"
+    assert page_text("<div style='display:none'>no<b style='display:block'>no</b></div>on") == "on"
+    assert page_text("<details>no<summary>More <i>here</i></summary><p>no<summary>no</summary></details><details open><summary>a</summary>b</details>c") == "More here\na\nb\nc"
+    assert page_text("<i hidden>no<i>no</i>no</i>yes") == "yes"
+
+
+def test_marks_and_gaps_of_nested_lists():
+    assert page_text("<ul><li><ul><li>a<li>b</ul><li><p>c<p>d<li></li><li>e</ul>f") == "- - a\n  - b\n- c\n\n  d\n- e\n\nf"
+    assert page_text("<b><div>a</b>b</div><blockquote>c<br>d</blockquote>e") == "ab\n\n  c\n  d\n\ne"
+
+
+@pytest.mark.parametrize("page", [
+    "<blockquote>x" * 20_000, "<ul><li>x" * 20_000, "<i>x" * 20_000 + "</b>" * 20_000, "<table><tr><td>x<td>y" * 20_000, "<div hidden>" + "<i>" * 20_000 + "</b>" * 20_000,
+    "<table>" + "<tr><td>x<td>y" * 20_000 + "<tr><td>" + "z" * 100_000 + "<td>y</table>", "<td colspan=1000 rowspan=0>x" * 20_000, "<p><span>x" * 20_000,
+    "<table><tr>" + "<td colspan=1000 rowspan=0>x" * 20_000 + "<tr><td>x" * 20_000], ids=range(9))
+def test_time_and_text_grow_with_the_page(page):
+    began = time.process_time()
+    text = page_text(page)
+    assert time.process_time() - began < 5 and len(text) < 80 * len(page) + 2_000_000
+    shown = re.sub("<[^>]*>", "", page) if "hidden" not in page else ""
+    assert sum(map(text.count, "xyz")) == len(shown)
