@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from quire.operators import catalogue as CT
 from quire.functions.versions import is_definition_path, is_response_path, survey_from_path
-from quire.plans.definitions import Definitions
+from quire.operators.wording import suggest_labels
+from quire.plans.definitions import Definitions, materialize
 from quire.plans.responses import Responses
 from quire.sources.names import survey_name_lookup as name_lookup
 from quire.session import new_run_folder
@@ -45,6 +46,17 @@ def map_meta_labels(spark: SparkSession, folder: str) -> DataFrame:
     return CT.meta_labels(Definitions(t).codebook, t.label_mapping)
 
 
+def suggest_meta_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """A meta label for each question that has none, taken from the most similarly worded
+    question of any survey that has one."""
+    t = Tables(spark, folder)
+    codebook = Definitions(t).codebook
+    labels = CT.meta_labels(codebook, t.label_mapping).select("surveyid", "version", "qlabel", "meta_label").distinct()
+    titles = codebook.select("surveyid", "version", "qlabel", "qtitle").distinct()
+    questions = titles.join(labels, ["surveyid", "version", "qlabel"])
+    return suggest_labels(materialize(questions.select("surveyid", "qlabel", "qtitle", "meta_label").distinct(), "question-titles"))
+
+
 def survey_name_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """One display name per case-insensitive survey id."""
     return name_lookup(Tables(spark, folder).survey_names)
