@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quire.operators.decode import key_label, key_value, option_key
+
 # Personal details in the order in which they are given up, most telling first.
 DETAILS = ["network", "vbrowser", "vos", "source", "vmobiledevice"]
 
@@ -14,16 +16,20 @@ def closed_answers(interviews: DataFrame, codebook: DataFrame, *keep: str) -> Da
     ``closed``, its closed answers as (label, value) by label: answers that are an option of
     the version's codebook, and checkboxes with any value. Interviews without one have none.
 
-    Options are gathered per variable, so an answer meets one row at most, and an interview's
-    answers come together again within the task that took them apart."""
-    options = codebook.where(F.col("label").isNotNull()).groupBy("surveyid", "version", "label").agg(
-        F.collect_set("values_value").alias("codes"),
-        F.coalesce(F.bool_or(F.col("type") == "checkbox"), F.lit(False)).alias("ticked"))
-    ids = ["surveyid", "version", "line_id", "uuid", *keep]
-    entries = interviews.select(*ids, F.explode_outer("answers").alias("label", "value"))
-    is_closed = F.array_contains("codes", F.col("value")) | (F.col("ticked") & (F.col("value") != ""))
-    return (entries.join(options, ["surveyid", "version", "label"], "left").groupBy(*ids)
-            .agg(F.array_sort(F.collect_list(F.when(is_closed, F.struct("label", "value")))).alias("closed")))
+    An interview meets its version's options as a whole, in one row, and the answers that are among
+    them are found by hashing; answers are never taken apart from their interview."""
+    options = codebook.where(F.col("label").isNotNull()).groupBy("surveyid", "version").agg(
+        F.collect_set(option_key(F.col("label"), F.col("values_value"))).alias("codes"),
+        F.collect_set(F.when(F.col("type") == "checkbox", F.col("label"))).alias("boxes"))
+    given = F.map_filter("answers", lambda label, value: value.isNotNull())
+    known = interviews.withColumn("answers", given).join(F.broadcast(options), ["surveyid", "version"], "left")
+    pairs = F.transform(F.map_entries("answers"), lambda e: option_key(e["key"], e["value"]))
+    coded = F.transform(F.array_intersect(pairs, "codes"), lambda key: F.struct(key_label(key).alias("label"), key_value(key).alias("value")))
+    ticked = F.transform(F.array_intersect(F.map_keys("answers"), "boxes"),
+                         lambda label: F.struct(label.alias("label"), F.try_element_at("answers", label).alias("value")))
+    none = F.array().cast("array<struct<label:string,value:string>>")
+    closed = F.array_union(F.coalesce(coded, none), F.coalesce(F.filter(ticked, lambda e: e["value"] != ""), none))
+    return known.select("surveyid", "version", "line_id", "uuid", *keep, F.array_sort(closed).alias("closed"))
 
 
 def associations(closed: DataFrame) -> DataFrame:
