@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quire.session import new_run_folder
 from quire.sources.sinks import stage
 from quire.sources.tables import Tables
-from quire.sources.typed import inferred_types, raw_fields, typed_columns
+from quire.sources.typed import inferred_types, raw_fields, typed_records
 
 #: Surveys written at the same time.
 WRITERS = 8
@@ -44,7 +44,7 @@ def infer_response_schema(spark: SparkSession, folder: str, output: str | None =
 
     def write(survey: tuple[str, list[tuple[str, str]]]) -> None:
         surveyid, own = survey
-        rows = fields.where(F.col("p_survey") == surveyid).select(*PLACE, *typed_columns(own, PLACE))
+        rows = typed_records(fields.where(F.col("p_survey") == surveyid), own, *PLACE)
         rows.write.mode("overwrite").parquet(survey_table(output, surveyid))
 
     with ThreadPool(WRITERS) as writers:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quire.sources.responses import JSON_NUMBER, JSON_STRING, line_texts, with_fields
 
@@ -47,15 +48,23 @@ def inferred_types(fields: DataFrame) -> DataFrame:
     return kinds.select("surveyid", "key", data_type.alias("data_type"), "n_values")
 
 
-def typed_columns(types: list[tuple[str, str]], taken: list[str]) -> list[Column]:
-    """Columns of ``fields`` for (key, type) pairs. A name that is taken, in whatever case, gets a number."""
-    used, out = {name.lower() for name in taken}, []
-    for key, data_type in sorted(types):
+def typed_records(fields: DataFrame, types: list[tuple[str, str]], *keep: str) -> DataFrame:
+    """``fields`` as one column for each (key, type) pair, beside ``keep``. A name that is taken, in
+    whatever case, gets a number.
+
+    A lookup in a map passes over all its keys, so one for each column would take time with the square of
+    their number. Instead a record becomes a row of all its values in one pass, by way of JSON."""
+    types = sorted(types)
+    row = F.from_json(F.to_json("fields"), T.StructType([T.StructField(key, T.StringType()) for key, _ in types]), {"columnNameOfCorruptRecord": _MARK})
+    # Keys may differ only in case, so the values go by their numbers.
+    values = fields.select(*keep, F.inline(F.array(row))).toDF(*keep, *[f"_{i}" for i in range(len(types))])
+    used, out = {name.lower() for name in keep}, []
+    for i, (key, data_type) in enumerate(types):
         name, n = key or "_", 1
         while name.lower() in used:
             n += 1
             name = f"{key}_{n}"
         used.add(name.lower())
-        value = F.ltrim(F.try_element_at("fields", F.lit(key)), F.lit(_MARK))
+        value = F.ltrim(F.col(f"_{i}"), F.lit(_MARK))
         out.append((value if data_type == "string" else value.try_cast(data_type)).alias(name))
-    return out
+    return values.select(*keep, *out)

@@ -10,6 +10,7 @@ from quire.plans import typed
 from quire.sources.lookups import read_label_mapping, read_survey_names
 from quire.sources.sinks import read_xml_records
 from quire.sources.tables import Tables
+from quire.sources.typed import typed_records
 
 LINES = [
     "[",
@@ -36,6 +37,14 @@ def test_types_hold_every_value(spark, landing, tmp_path):
     assert (second.n_2, second.q, second.N, second.yes, third.both, fourth.both) == (-3, 8.25, 't " 1 true', False, "true", "1")
 
 
+def test_typed_records_take_each_record_apart_once(spark):
+    fields = spark.createDataFrame([(1, {"a": "7", "A": "x\"\n", "": "e", "_corrupt_record": "c", "b": None}), (2, {"a": "\x00true"}), (3, {})], "n int, fields map<string,string>")
+    rows = typed_records(fields, [("a", "string"), ("A", "string"), ("", "string"), ("_corrupt_record", "string"), ("b", "bigint")], "n")
+    assert [tuple(r) for r in rows.orderBy("n").select("n", "A", "a_2", "_", "_corrupt_record", "b").collect()] == [
+        (1, "x\"\n", "7", "e", "c", None), (2, None, "true", None, None, None), (3, None, None, None, None, None)]
+    assert "element_at" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_lookup_files_equal_their_tables(spark, data_dir, tmp_path):
     tables = Tables(spark, f"{data_dir}/sf0.01")
     for name, separator, read in (("survey_names", ",", read_survey_names), ("label_mapping", "\t", read_label_mapping)):
