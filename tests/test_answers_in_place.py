@@ -49,6 +49,13 @@ def test_equal_answers_of_respondents_alike_count_once(spark):
         assert found == sorted([("a", "q1", "1"), ("a", "q2", "2"), ("b", "q1", "1"), (None, None, None)], key=str)
 
 
+def test_respondents_stay_where_they_are(spark, no_small_tables):
+    people = spark.createDataFrame([("a", {"q1": "1"}), ("a", {"q1": "1"}), ("b", {"q1": "1"})], "uid string, answers map<string,string>")
+    answers = R.distinct_answers(people, "uid")
+    assert answers.count() == 2
+    assert "SortMergeJoin" not in plan(answers)
+
+
 def test_codebooks_come_to_the_answers(spark, no_small_tables):
     answers = spark.createDataFrame([("s", "q", "1")], "surveyid string, variable string, value string")
     codebook = spark.createDataFrame([("s", "v1", "q", "1", "Yes")], "surveyid string, version string, label string, values_value string, values_title string")
