@@ -23,23 +23,23 @@ def changed_answers(melted: DataFrame, codebook: DataFrame, affected: DataFrame)
     """Answers of affected surveys that read differently with the new codebook.
 
     A codebook only puts an answer into words when the respondent answered that very version;
-    otherwise the answer keeps its own text. So one lookup by the respondent's version serves
-    both readings, and answers are counted before it."""
-    answers = (melted.where(F.col("variable").isNotNull())
-               .groupBy("surveyid", "r_version", "variable", "value").agg(F.count("*").alias("n_answers"))
-               .join(affected, "surveyid"))
+    otherwise the answer keeps its own text. So the codebooks alone tell which options read differently.
+    Answers meet these where they are, and only those found among them are counted."""
     either = F.col("r_version").eqNullSafe(F.col("old")) | F.col("r_version").eqNullSafe(F.col("new"))
     texts = (codebook.where(F.col("values_value").isNotNull() & F.col("label").isNotNull())
              .groupBy("surveyid", F.col("version").alias("r_version"), F.col("label").alias("variable"),
                       F.col("values_value").alias("value"))
              .agg(F.array_sort(F.collect_set("values_title")).alias("texts")))
-    read = answers.where(either).join(texts, ["surveyid", "r_version", "variable", "value"])
     as_written = F.array("value")
 
     def reading(version: str):
         return F.when(F.col("r_version") == F.col(version), F.col("texts")).otherwise(as_written)
 
-    return (read.withColumn("old_texts", reading("old")).withColumn("new_texts", reading("new"))
-            .where(F.col("old_texts") != F.col("new_texts"))
-            .select("surveyid", "old_version", "new_version", "r_version", "variable", "value", "old_texts",
-                    "new_texts", "n_answers"))
+    option = ["surveyid", "r_version", "variable", "value"]
+    changed = (texts.join(affected, "surveyid").where(either)
+               .withColumn("old_texts", reading("old")).withColumn("new_texts", reading("new"))
+               .where(F.col("old_texts") != F.col("new_texts"))
+               .select(*option, "old_version", "new_version", "old_texts", "new_texts"))
+    return (melted.join(F.broadcast(changed), option)
+            .groupBy("surveyid", "old_version", "new_version", "r_version", "variable", "value", "old_texts", "new_texts")
+            .agg(F.count("*").alias("n_answers")))

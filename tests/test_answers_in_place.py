@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quire.operators import responses as R
 from quire.operators.decode import decode
 from quire.operators.interviews import closed_answers
+from quire.operators.restate import changed_answers
 from quire.plans.landing import Published, Run
 from quire.schemas import FACT_COLUMNS
 from quire.sources.responses import parse_record
@@ -56,6 +57,18 @@ def test_respondents_stay_where_they_are(spark, no_small_tables):
     assert "SortMergeJoin" not in plan(answers)
 
 
+def test_only_answers_that_read_differently_are_counted(spark, no_small_tables):
+    answers = spark.createDataFrame([("s", "v2", "q", "1"), ("s", "v2", "q", "1"), ("s", "v2", "text", "typed"), ("s", "v1", "q", "1")],
+                                    "surveyid string, r_version string, variable string, value string")
+    codebook = spark.createDataFrame([("s", "v2", "q", "1", "Yes")], "surveyid string, version string, label string, values_value string, values_title string")
+    affected = spark.createDataFrame([("s", "v2", 2, "v1", 1)], "surveyid string, new string, new_version int, old string, old_version int")
+    changed = changed_answers(answers, codebook, affected)
+    assert [(r.r_version, r.value, r.old_texts, r.new_texts, r.n_answers) for r in changed.collect()] == [("v2", "1", ["1"], ["Yes"], 2)]
+    # The answers are joined before anything is shuffled.
+    above_answers, *joined = plan(changed).split("BroadcastHashJoin")
+    assert joined and above_answers.count("HashAggregate") + above_answers.count("SortAggregate") >= 2
+
+
 def test_codebooks_come_to_the_answers(spark, no_small_tables):
     answers = spark.createDataFrame([("s", "q", "1")], "surveyid string, variable string, value string")
     codebook = spark.createDataFrame([("s", "v1", "q", "1", "Yes")], "surveyid string, version string, label string, values_value string, values_title string")
