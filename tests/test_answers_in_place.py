@@ -57,6 +57,13 @@ def test_respondents_stay_where_they_are(spark, no_small_tables):
     assert "SortMergeJoin" not in plan(answers)
 
 
+def test_versions_come_to_the_respondents(spark, no_small_tables):
+    people = spark.createDataFrame([("s", "v1"), ("s", "v3"), ("t", "v1")], "surveyid string, r_version string")
+    resolved = R.resolve_versions(people, spark.createDataFrame([("s", "v2"), ("s", "v3")], "surveyid string, version string"))
+    assert sorted((r.surveyid, r.r_version, r.dm_version) for r in resolved.collect()) == [("s", "v1", "v2"), ("s", "v3", "v3"), ("t", "v1", None)]
+    assert "SortMergeJoin" not in plan(resolved)
+
+
 def test_only_answers_that_read_differently_are_counted(spark, no_small_tables):
     answers = spark.createDataFrame([("s", "v2", "q", "1"), ("s", "v2", "q", "1"), ("s", "v2", "text", "typed"), ("s", "v1", "q", "1")],
                                     "surveyid string, r_version string, variable string, value string")
