@@ -84,7 +84,7 @@ def meta_label_answers(spark: SparkSession, folder: str) -> DataFrame:
     decoded = resp.decode_answers("latest").where(F.col("qlabel").isNotNull())
     labels = (CT.meta_labels(resp.latest_codebook, t.label_mapping).where(F.col("meta_label").isNotNull())
               .select("surveyid", "qlabel", "meta_label").distinct())
-    j = decoded.join(labels, ["surveyid", "qlabel"])
+    j = decoded.join(F.broadcast(labels), ["surveyid", "qlabel"])
     return j.groupBy("meta_label", "surveyid").agg(
         F.count("*").alias("n_answers"), F.countDistinct("createdUid").alias("n_respondents"))
 

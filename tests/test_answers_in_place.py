@@ -5,14 +5,17 @@ from __future__ import annotations
 import contextlib
 import glob
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from golden import T0
 from quire.operators import responses as R
 from quire.operators.decode import decode
 from quire.operators.interviews import closed_answers
 from quire.operators.restate import changed_answers
+from quire.plans import analysis, catalogue
 from quire.plans.landing import Published, Run
 from quire.schemas import FACT_COLUMNS
 from quire.sources.responses import parse_record
@@ -95,6 +98,40 @@ def test_closed_answers_stay_in_their_interview(spark, no_small_tables):
     assert "Generate" not in plan(closed) and "SortMergeJoin" not in plan(closed)
 
 
+SURVEY = '<survey version="1" remerged="x"><radio label="Q1"><title>Age</title><row label="r1" value="1">Young</row></radio></survey>'
+
+
+@pytest.fixture()
+def one_survey(landing):
+    landing.docs([(1, "/landing/surveys/s1/surveyxml/s1_v1.xml", SURVEY, T0)])
+    landing.names([("s1", "Travel")])
+    landing.mapping([("Travel", "Q1", "AGE", None, None)])
+    landing.lines({"/landing/surveys/s1/data/a.json": ['{"uuid":"u1","date":"02/07/2023 04:50","Q1":"1"}', '{"uuid":"u2","date":"02/07/2023 04:50","Q1":"1"}']})
+    return landing.folder
+
+
+def test_meta_labels_come_to_the_answers(spark, one_survey, no_small_tables):
+    counted = catalogue.meta_label_answers(spark, one_survey)
+    assert [tuple(r) for r in counted.collect()] == [("AGE", "s1", 2, 2)]
+    assert re.search(r"\w+Join", plan(counted.select("*")))[0] == "BroadcastHashJoin"
+
+
+def test_meta_labels_come_to_the_months(spark, one_survey, no_small_tables, monkeypatch):
+    plans = {}
+    monkeypatch.setattr(analysis, "materialize", lambda df, purpose, write=analysis.materialize: plans.update({purpose: plan(df)}) or write(df, purpose))
+    trend = analysis.harmonised_trend(spark, one_survey)
+    assert [(r.meta_label, r.answer, r.n_respondents) for r in trend.collect()] == [("AGE", "Young", 2)]
+    assert re.search(r"\w+Join", plans["harmonised-answers"])[0] == "BroadcastHashJoin"
+
+
+def test_survey_names_come_to_the_respondents(spark, one_survey, no_small_tables, monkeypatch):
+    plans = []
+    monkeypatch.setattr(R, "distinct_answers", lambda people, *keep, by=(), take=R.distinct_answers: plans.append(plan(people)) or take(people, *keep, by=by))
+    fact = catalogue.prefix_codebook_columns(spark, one_survey)
+    assert {(r.survey_name, r.datamap_label) for r in fact.collect()} == {("Travel", "Q1")}
+    assert "SortMergeJoin" not in plans[0]
+
+
 def test_streamed_fact_rows_are_not_dealt_out_again(spark, tmp_path):
     _fact(spark, str(tmp_path)).write(fact_rows(spark, 3).withColumn("p_survey", F.lit("s1")), 0)
     assert len(glob.glob(f"{tmp_path}/fact/rows/*/p_survey=s1/*.parquet")) == 3
