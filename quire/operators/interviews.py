@@ -9,6 +9,8 @@ from quire.operators.decode import key_label, key_value, option_key
 
 # Personal details in the order in which they are given up, most telling first.
 DETAILS = ["network", "vbrowser", "vos", "source", "vmobiledevice"]
+# Interviews whose pairs of answers one task counts.
+TASK_INTERVIEWS = 20_000
 
 
 def closed_answers(interviews: DataFrame, codebook: DataFrame, *keep: str) -> DataFrame:
@@ -35,15 +37,18 @@ def closed_answers(interviews: DataFrame, codebook: DataFrame, *keep: str) -> Da
 def associations(closed: DataFrame) -> DataFrame:
     """Cramér's V of every two variables of a survey version that an interview answers both.
 
-    Interviews are first counted by pair of values; that count is all that is shuffled, and
-    the rest works on these tables, whose size depends on the questionnaires alone."""
+    Interviews are dealt out by survey version, so that a task counts the pairs of few questionnaires,
+    and of ``TASK_INTERVIEWS`` interviews at most or so. They are counted by pair of values, and the rest works on
+    these tables, whose size depends on the questionnaires alone. ``closed`` is read more than once."""
+    tasks = closed.count() // TASK_INTERVIEWS + 1
+    closed = closed.select("surveyid", "version", "line_id", "closed").repartitionByRange(tasks, "surveyid", "version", "line_id")
     later = lambda one, i: F.transform(F.slice("closed", i + 2, F.size("closed")), lambda other: F.struct(one.alias("a"), other.alias("b")))
     pairs = closed.select("surveyid", "version", F.explode(F.flatten(F.transform("closed", later))).alias("pair"))
     cells = pairs.groupBy("surveyid", "version", F.col("pair.a.label").alias("label_a"), F.col("pair.b.label").alias("label_b"),
                           F.col("pair.a.value").alias("value_a"), F.col("pair.b.value").alias("value_b")).agg(F.count("*").alias("n"))
     pair = ["surveyid", "version", "label_a", "label_b"]
     by_a, by_b = Window.partitionBy(*pair, "value_a"), Window.partitionBy(*pair, "value_b")
-    totals = cells.repartition(*pair).select(
+    totals = cells.repartition(tasks, *pair).select(
         "*", F.sum("n").over(by_a).alias("n_a"), F.sum("n").over(by_b).alias("n_b"),
         (F.col("value_b") == F.min("value_b").over(by_a)).cast("long").alias("new_a"),
         (F.col("value_a") == F.min("value_a").over(by_b)).cast("long").alias("new_b"))

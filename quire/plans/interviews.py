@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import interviews as I
 from quire.operators import responses as R
-from quire.operators.consolidate import current_records
+from quire.operators.consolidate import RECORD_COLUMNS, current_records
 from quire.operators.routing import routing_report
 from quire.plans.definitions import materialize
 from quire.plans.responses import Responses
@@ -17,7 +17,7 @@ from quire.sources.tables import Tables
 
 def _interviews(resp: Responses) -> DataFrame:
     """Interviews that have a codebook, with its ``version``."""
-    current = R.with_respondent_fields(current_records(resp.records))
+    current = R.with_respondent_fields(current_records(materialize(resp.records.select(*RECORD_COLUMNS), "records")))
     resolved = R.resolve_versions(current, resp.definitions.chosen.select("surveyid", "version"))
     return resolved.where(F.col("dm_version").isNotNull()).withColumnRenamed("dm_version", "version")
 

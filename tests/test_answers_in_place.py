@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from golden import T0
 from quire.operators import responses as R
+from quire.operators.consolidate import RECORD_COLUMNS, current_records
 from quire.operators.decode import decode
 from quire.operators.interviews import closed_answers
 from quire.operators.restate import changed_answers
+from quire.operators.wording import nearest_labels
 from quire.plans import analysis, catalogue
 from quire.plans.landing import Published, Run
-from quire.schemas import FACT_COLUMNS
-from quire.sources.responses import parse_record
+from quire.schemas import FACT_COLUMNS, RESPONSE_LINES_SCHEMA
+from quire.sources.responses import line_texts, parse_record, respondent_records
 from quire.sources.sinks import read_fact_avro, write_fact_avro
 from quire.streaming.responses import _fact
 
@@ -132,6 +134,23 @@ def test_survey_names_come_to_the_respondents(spark, one_survey, no_small_tables
     assert "SortMergeJoin" not in plans[0]
 
 
+def test_titles_that_meet_are_not_sorted(spark):
+    titles = spark.createDataFrame([(["how", "old"],), (["name"],)], "words array<string>")
+    labelled = spark.createDataFrame([(["old"], "B"), (["how"], "A"), (["old", "young"], "A")], "words array<string>, meta_label string")
+    nearest = nearest_labels(titles, labelled)
+    steps = re.findall(r"\w+Aggregate|\w+Join", plan(nearest))
+    assert [tuple(r) for r in nearest.collect()] == [(["how", "old"], "A", 0.5)]
+    assert steps[steps.index(next(s for s in steps if s.endswith("Join"))) - 1] == "HashAggregate"
+
+
+def test_records_of_different_respondents_stay_where_they_are(spark, no_small_tables):
+    texts = line_texts(spark.createDataFrame(
+        [(i, "/landing/surveys/s1/data/a.json", i, f'{{"uuid":"{uuid}","Q1":"{i}"}}', T0) for i, uuid in enumerate(["a", "b", "a", "", ""])], RESPONSE_LINES_SCHEMA))
+    current = current_records(respondent_records(texts).select(*RECORD_COLUMNS))
+    assert sorted((r.line_id, r.n_lines) for r in current.collect()) == [(1, 1), (2, 2), (3, 1), (4, 1)]
+    assert "Union" in plan(current) and "SortMergeJoin" not in plan(current)
+
+
 def test_streamed_fact_rows_are_not_dealt_out_again(spark, tmp_path):
     _fact(spark, str(tmp_path)).write(fact_rows(spark, 3).withColumn("p_survey", F.lit("s1")), 0)
     assert len(glob.glob(f"{tmp_path}/fact/rows/*/p_survey=s1/*.parquet")) == 3
