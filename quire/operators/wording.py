@@ -34,7 +34,9 @@ def nearest_labels(titles: DataFrame, labelled: DataFrame) -> DataFrame:
     needed = F.ceil(F.col("least") * F.size("words") - 1e-9).cast("int")
     enough = F.slice("rare", 1, F.size("rare") - needed + 1)
     met = bounded.select("words", F.explode(enough).alias("one")).select("words", F.col("one.word").alias("word")).join(by_word, "word")
-    best = met.groupBy("words").agg(F.min(F.struct((-likeness).alias("less"), "meta_label")).alias("best"))
+    # First the best of each label, by hashing: the choice among labels sorts its rows, and there are far fewer labels than titles that meet.
+    of_label = met.groupBy("words", "meta_label").agg(F.max(likeness).alias("likeness"))
+    best = of_label.groupBy("words").agg(F.min(F.struct((-F.col("likeness")).alias("less"), "meta_label")).alias("best"))
     return best.select("words", F.col("best.meta_label").alias("meta_label"), (-F.col("best.less")).alias("likeness"))
 
 
