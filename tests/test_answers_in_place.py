@@ -22,7 +22,7 @@ from quire.plans.landing import Published, Run
 from quire.schemas import FACT_COLUMNS, RESPONSE_LINES_SCHEMA
 from quire.sources.responses import line_texts, parse_record, respondent_records
 from quire.sources.sinks import read_fact_avro, write_fact_avro
-from quire.streaming.responses import _fact
+from quire.streaming.responses import _fact, _newest
 
 
 def plan(df) -> str:
@@ -156,6 +156,13 @@ def test_streamed_fact_rows_are_not_dealt_out_again(spark, tmp_path):
     assert len(glob.glob(f"{tmp_path}/fact/rows/*/p_survey=s1/*.parquet")) == 3
 
 
+def test_streamed_records_are_not_dealt_out_again(spark, tmp_path):
+    table = _newest(spark, str(tmp_path))
+    fields = [f for f in table.read().schema if f.name != "line_id"]
+    table.write(spark.range(0, 30, 1, 3).select(F.col("id").alias("line_id"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]), 0)
+    assert len(glob.glob(f"{tmp_path}/newest/rows/*/*.parquet")) == 3
+
+
 def test_landed_fact_rows_are_not_dealt_out_again(spark, tmp_path):
     run = Run(Published(spark, str(tmp_path)))
     run.write("fact", fact_rows(spark, 3).withColumn("run", F.lit(1).cast("long")), spread=False)
