@@ -62,6 +62,14 @@ def test_respondents_stay_where_they_are(spark, no_small_tables):
     assert "SortMergeJoin" not in plan(answers)
 
 
+def test_only_answers_that_differ_are_compared(spark, monkeypatch):
+    taken = []
+    monkeypatch.setattr(R, "melt", lambda people, *keep, melt=R.melt: taken.append(people.count()) or melt(people, *keep))
+    people = spark.createDataFrame([*[("a", {"q1": "1"})] * 3, ("b", {"q1": "1"}), ("b", {"q1": "2"})], "uid string, answers map<string,string>")
+    assert sorted(map(tuple, R.distinct_answers(people, "uid").collect())) == [("a", "q1", "1"), ("b", "q1", "1"), ("b", "q1", "2")]
+    assert sorted(taken) == [1, 2]
+
+
 def test_versions_come_to_the_respondents(spark, no_small_tables):
     people = spark.createDataFrame([("s", "v1"), ("s", "v3"), ("t", "v1")], "surveyid string, r_version string")
     resolved = R.resolve_versions(people, spark.createDataFrame([("s", "v2"), ("s", "v3")], "surveyid string, version string"))
