@@ -17,11 +17,12 @@ from quire.operators.decode import decode
 from quire.operators.interviews import closed_answers
 from quire.operators.restate import changed_answers
 from quire.operators.wording import nearest_labels
-from quire.plans import analysis, catalogue
+from quire.plans import analysis, catalogue, responses
 from quire.plans.landing import Published, Run
 from quire.schemas import FACT_COLUMNS, RESPONSE_LINES_SCHEMA
 from quire.sources.responses import line_texts, parse_record, respondent_records
 from quire.sources.sinks import read_fact_avro, write_fact_avro
+from quire.sources.tables import Tables
 from quire.streaming.responses import _fact, _newest
 
 
@@ -126,6 +127,17 @@ def test_meta_labels_come_to_the_answers(spark, one_survey, no_small_tables):
     assert re.search(r"\w+Join", plan(counted.select("*")))[0] == "BroadcastHashJoin"
 
 
+def test_only_respondents_that_come_again_are_compared(spark, landing, one_survey):
+    # Made-up respondents: u2 comes in two files, u3 gives an answer twice, u4's line is repeated, and one has no id.
+    landing.lines({"/landing/surveys/s1/data/a.json": ['{"uuid":"u1","Q1":"1"}', '{"uuid":"u2","Q1":"1"}', '{"uuid":"u3","Q1":"1","Q1":"1"}',
+                                                       '{"uuid":"u4","Q1":"1"}', '{"uuid":"u4","Q1":"1"}', '{"Q1":"1"}'],
+                   "/landing/surveys/s1/data/b.json": ['{"uuid":"u2","Q1":"1"}']})
+    resp = responses.Responses(Tables(spark, one_survey))
+    decoded = responses.decoded_answers(resp.respondents, resp.latest_codebook, coded_only=True)
+    assert {r.createdUid: r.again for r in decoded.collect()} == {"u1_s1": False, "u2_s1": True, "u3_s1": True, "u4_s1": False, None: False}
+    assert [r.n_respondents for r in responses.option_counts(decoded).collect()] == [4]
+
+
 def test_meta_labels_come_to_the_months(spark, one_survey, no_small_tables, monkeypatch):
     plans = {}
     monkeypatch.setattr(analysis, "materialize", lambda df, purpose, write=analysis.materialize: plans.update({purpose: plan(df)}) or write(df, purpose))
