@@ -23,7 +23,7 @@ from quire.schemas import FACT_COLUMNS, RESPONSE_LINES_SCHEMA
 from quire.sources.responses import line_texts, parse_record, respondent_records
 from quire.sources.sinks import read_fact_avro, write_fact_avro
 from quire.sources.tables import Tables
-from quire.streaming.responses import _fact, _newest
+from quire.streaming.responses import _fact, _keys, _newest
 
 
 def plan(df) -> str:
@@ -183,6 +183,13 @@ def test_streamed_records_are_not_dealt_out_again(spark, tmp_path):
     assert len(glob.glob(f"{tmp_path}/newest/rows/*/*.parquet")) == 3
 
 
+def test_streamed_options_are_not_dealt_out_again(spark, tmp_path):
+    table = _keys(spark, str(tmp_path))
+    rows = spark.range(0, 30, 1, 3)
+    table.write(rows.select(*[F.lit(1 if f.name == "folder" else None).cast(f.dataType).alias(f.name) for f in table.read().schema]), 0)
+    assert len(glob.glob(f"{tmp_path}/keys/rows/*/folder=1/*.parquet")) == 3
+
+
 def test_landed_fact_rows_are_not_dealt_out_again(spark, tmp_path):
     run = Run(Published(spark, str(tmp_path)))
     run.write("fact", fact_rows(spark, 3).withColumn("run", F.lit(1).cast("long")), spread=False)
