@@ -10,11 +10,13 @@ from quire.schemas import RESPONSE_BASE_COLUMNS
 RECORD_COLUMNS = ["line_id", "arrived_at", "surveyid", "path", "line_no", *RESPONSE_BASE_COLUMNS, "answers"]
 
 
-def split_repeated(rows: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+def split_repeated(rows: DataFrame, *keys: str, among: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """``rows`` whose ``keys`` no other row has, and the others. ``rows`` are read more than once, so they
-    should be stored; only hashes of their keys are shuffled, and those found twice are broadcast."""
+    should be stored; only hashes of their keys are shuffled, and those found twice are broadcast. Repeated keys
+    are looked for ``among`` a smaller table that has those of all ``rows``, if there is one."""
     hashed = rows.withColumn("_alike", F.xxhash64(*keys))
-    alike = F.broadcast(hashed.groupBy("_alike").agg(F.count("*").alias("n")).where("n > 1").select("_alike"))
+    among = hashed if among is None else among.select(F.xxhash64(*keys).alias("_alike"))
+    alike = F.broadcast(among.groupBy("_alike").agg(F.count("*").alias("n")).where("n > 1").select("_alike"))
     return hashed.join(alike, "_alike", "left_anti").drop("_alike"), hashed.join(alike, "_alike", "left_semi").drop("_alike")
 
 

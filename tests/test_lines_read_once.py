@@ -6,7 +6,10 @@ import pytest
 
 from golden import T0
 from quire.plans.responses import build_response_fact
+from quire.plans.streaming import consolidate_responses
+from quire.schemas import RESPONSE_LINES_SCHEMA
 from quire.sources import responses as lines
+from quire.streaming.responses import read_quarantine
 
 SURVEY = '<survey version="1" remerged="x"><radio label="Q1"><title>Age</title><row label="r1" value="1">Young</row></radio></survey>'
 A, B = "/landing/surveys/s1/data/a.json", "/landing/surveys/s1/data/b.json"
@@ -44,3 +47,18 @@ def test_no_lines_give_an_empty_fact(spark, survey, tmp_path):
     survey.lines({})
     assert build_response_fact(spark, survey.folder, str(tmp_path)).count() == 0
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 0
+
+
+def test_each_batch_is_parsed_once(spark, tmp_path, parses):
+    # Made-up lines: u1 answers twice, one line comes twice in a file and again in the next, one has no id, and one is cut off until it is sent again.
+    first = [(0, A, 1, '{"uuid":"u1","Q1":"1"}'), (1, A, 2, '{"uuid":"u1","Q1":"2"}'), (1, A, 2, '{"uuid":"u1","Q1":"2"}'), (2, A, 3, '{"Q1":"3"}'),
+             (3, A, 4, '{"uuid":"u2","Q'), (4, A, 5, "]")]
+    second = [(1, A, 2, '{"uuid":"u1","Q1":"2"}'), (3, A, 4, '{"uuid":"u2","Q1":"5"}'), (5, B, 1, '{"uuid":"u3","Q1":"4"}')]
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for n_batches, batch in enumerate((first, second), 1):
+        spark.createDataFrame([(*line, T0) for line in batch], RESPONSE_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        current = consolidate_responses(spark, landing, out)
+        assert len(parses) == n_batches
+    # A line that was seen, even if bad, is not taken again.
+    assert sorted((r.line_id, r.answers["Q1"], r.n_lines) for r in current.collect()) == [(1, "2", 2), (2, "3", 1), (5, "4", 1)]
+    assert [(r.line_no, r.line) for r in read_quarantine(spark, out).collect()] == [(4, '{"uuid":"u2","Q')]
